@@ -19,6 +19,8 @@ Blank lines (empty or only white space) are skipped, never rejected.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,10 @@ SUBMISSION = "submission"
 
 REJECT_REASONS = ("malformed", "wrong_type", "bad_epoch", "empty_id")
 
+# The same acceptance and cleaning rules as one SQL statement (DuckDB
+# dialect) over a ``dump_lines`` view; tests check the Spark parser with it.
+PARSED_DUMP_LINES_SQL = Path(__file__).with_name("parsed_dump_lines.sql").read_text()
+
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_TYPES = ("FLOAT", "DOUBLE")
 
