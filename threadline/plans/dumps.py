@@ -325,3 +325,56 @@ SELECT c.id, c.score AS stored_score, r.score AS dump_score, r.copies,
        c.score IS NULL OR c.score <> r.score AS changed
 FROM forum_comment c JOIN recs r ON r.id = c.id AND r.rn = 1
 """
+
+
+def export_comments_tsv(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Accepted comment records, repeats kept, written as headerless TSV."""
+    from threadline.operators.export import export_comments_tsv as export
+
+    return export(spark, tables.dump_lines(spark, root), out_path).select("file", "line", "tsv")
+
+
+def subreddit_ranking_after_load(spark: SparkSession, root: str, k: int = 1000) -> DataFrame:
+    """Communities ranked by comments once the dump lines are loaded: the
+    stored comments plus those a load would insert."""
+    from threadline.operators.ranking import count_groups, top_k
+
+    new = ingest_comment_dumps(spark, root)
+    all_comments = tables.comments(spark, root).select(*COMMENT_COLUMNS).unionByName(new)
+    counts = count_groups(all_comments, "subreddit")
+    return top_k(counts, [F.col("n").desc(), F.col("subreddit").asc_nulls_last()], k) \
+        .select("rank", "subreddit", "n")
+
+
+EXPORT_COMMENTS_TSV_SQL = _PARSED + """
+SELECT file, line, concat_ws(chr(9),
+    translate(id, chr(10) || chr(13) || chr(9) || '\\' || '"' || chr(0), '    '),
+    translate(body, chr(10) || chr(13) || chr(9) || '\\' || '"' || chr(0), '    '),
+    CASE WHEN contains(translate(link_id, chr(10) || chr(13) || chr(9) || '\\' || '"' || chr(0),
+                                 '    '), '_')
+         THEN split_part(translate(link_id, chr(10) || chr(13) || chr(9) || '\\' || '"' || chr(0),
+                                   '    '), '_', 2)
+         ELSE translate(link_id, chr(10) || chr(13) || chr(9) || '\\' || '"' || chr(0), '    ')
+    END,
+    CASE WHEN contains(translate(parent_id, chr(10) || chr(13) || chr(9) || '\\' || '"' || chr(0),
+                                 '    '), '_')
+         THEN split_part(translate(parent_id, chr(10) || chr(13) || chr(9) || '\\' || '"'
+                                   || chr(0), '    '), '_', 2)
+         ELSE translate(parent_id, chr(10) || chr(13) || chr(9) || '\\' || '"' || chr(0), '    ')
+    END,
+    translate(subreddit, chr(10) || chr(13) || chr(9) || '\\' || '"' || chr(0), '    '),
+    translate(author, chr(10) || chr(13) || chr(9) || '\\' || '"' || chr(0), '    '),
+    CAST(score AS VARCHAR), CAST(created_utc AS VARCHAR)) AS tsv
+FROM parsed WHERE reason IS NULL AND kind = 'comment'
+"""
+
+STREAM_SUBREDDIT_COMMENT_COUNTS_SQL = _PARSED + """
+, firsts AS (
+    SELECT subreddit, row_number() OVER (PARTITION BY id ORDER BY file, line) AS rn
+    FROM parsed WHERE reason IS NULL AND kind = 'comment')
+SELECT subreddit, count(*) AS n FROM firsts WHERE rn = 1 GROUP BY subreddit
+"""
+
+STREAM_REJECT_COUNTS_SQL = _PARSED + """
+SELECT file, reason, count(*) AS n FROM parsed WHERE reason IS NOT NULL GROUP BY file, reason
+"""

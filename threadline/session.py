@@ -36,9 +36,11 @@ def build_session(master: str | None = None, app_name: str = "threadline",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Reads ``SparkContext.getCheckpointDir()`` or ``spark.checkpoint.dir``;
-    raises when neither is set, because reliable checkpoints and staged
-    tables need storage every executor can reach.
+    Reads ``SparkContext.getCheckpointDir()`` or ``spark.checkpoint.dir``.
+    When neither is set it falls back to ``_checkpoints`` under the
+    session's warehouse folder, which a cluster keeps on shared storage;
+    reliable checkpoints and staged tables need a place every executor can
+    reach.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,12 +48,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    raise RuntimeError(
-        "set spark.checkpoint.dir to a folder shared by all executors "
-        "(checkpoints and staged tables are written there)")
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
