@@ -59,3 +59,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder for one run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/threadline-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df, minimum: int | None = None):
+    """``df`` itself when it already has at least ``minimum`` partitions
+    (default: the cluster's parallelism), else ``df`` round-robin spread
+    over that many.  CPU-heavy row work such as JSON decoding would
+    otherwise run in as many tasks as the input has splits, one for a
+    small single-file table."""
+    spark = df.sparkSession
+    want = minimum or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

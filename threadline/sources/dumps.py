@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadline.functions.cleaning import epoch_seconds, strip_nul, strip_type_prefix
+from threadline.session import spread
 from threadline.schemas import COMMENT_COLUMNS, COMMENT_FIELDS, SUBMISSION_COLUMNS, SUBMISSION_FIELDS
 
 COMMENT = "comment"
@@ -84,7 +85,7 @@ def _single_object(value: Column, decoded: Column) -> Column:
              .otherwise(0)).alias("closed")),
     )
     return (decoded.isNotNull()
-            & F.schema_of_variant(decoded).startswith("OBJECT")
+            & value.rlike(r"^\s*\{")
             & brackets.startswith("{")
             & (scan["depth"] == 0) & (scan["closed"] == 1)
             & no_strings.rlike(r"\}\s*$"))
@@ -154,9 +155,13 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     cleaning projections read.  Blank lines are dropped here.
     """
     kind = kind_of(F.col("file"))
-    routed = (lines.where(~is_blank(F.col("value")))
+    # The line is decoded inside a one-element explode: a generator output is
+    # computed once per row, and filters on the reason (which reads the
+    # decoded value dozens of times) cannot be pushed below it, where they
+    # would re-decode the line at every reference.
+    routed = (spread(lines).where(~is_blank(F.col("value")))
               .select("file", "line", kind.alias("kind"), "value",
-                      F.try_parse_json("value").alias("doc")))
+                      F.explode(F.array(F.try_parse_json("value"))).alias("doc")))
     doc = F.col("doc")
     k = F.col("kind")
     type_checks, epoch_checks = [], []
