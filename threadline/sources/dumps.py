@@ -64,6 +64,12 @@ def is_blank(value: Column) -> Column:
     return value.isNull() | value.rlike(r"^\s*$")
 
 
+# Bracket shapes of an object that closes once, at its end, for the common
+# nestings (empty or flat objects and arrays, arrays of flat objects);
+# anything else is checked by the full depth scan.
+_SIMPLE_OBJECT_SHAPE = r"^\{(?:\{\}|\[(?:\{\}|\[\])*\])*\}$"
+
+
 def _single_object(value: Column, decoded: Column) -> Column:
     """True when ``value`` holds exactly one JSON object and nothing else.
 
@@ -72,9 +78,10 @@ def _single_object(value: Column, decoded: Column) -> Column:
     only the structural brackets, and the object must close exactly once,
     at the end of the line.
     """
-    no_escapes = F.regexp_replace(value, r"\\.", "_")
-    no_strings = F.regexp_replace(no_escapes, r'"[^"]*"', '""')
-    brackets = F.regexp_replace(no_strings, r"[^\[\]{}]", "")
+    no_escapes = F.when(value.contains("\\"), F.regexp_replace(value, r"\\.", "_")) \
+        .otherwise(value)
+    no_strings = F.regexp_replace(no_escapes, r'"[^"]*+"', '""')
+    brackets = F.regexp_replace(no_strings, r"[^\[\]{}]++", "")
     scan = F.aggregate(
         F.split(brackets, ""),
         F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closed")),
@@ -84,11 +91,12 @@ def _single_object(value: Column, decoded: Column) -> Column:
             (acc["closed"] + F.when(ch.isin("}", "]") & (acc["depth"] == 1), 1)
              .otherwise(0)).alias("closed")),
     )
+    closes_once = F.when(brackets.rlike(_SIMPLE_OBJECT_SHAPE), F.lit(True)).otherwise(
+        brackets.startswith("{") & (scan["depth"] == 0) & (scan["closed"] == 1))
     return (decoded.isNotNull()
             & value.rlike(r"^\s*\{")
-            & brackets.startswith("{")
-            & (scan["depth"] == 0) & (scan["closed"] == 1)
-            & no_strings.rlike(r"\}\s*$"))
+            & no_strings.rlike(r"\}\s*$")
+            & closes_once)
 
 
 def _json_type(decoded: Column, field: str) -> Column:
