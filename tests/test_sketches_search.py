@@ -93,3 +93,21 @@ def test_the_cats_are_running(spark):
     got = {r.id: r.tsv for r in text_vectors(df).collect()}
     assert [(e.lexeme, list(e.positions)) for e in got["d"]] == [("cat", [2]), ("run", [4])]
     assert got["e"] is None and got["f"] == []
+
+
+def test_monthly_estimates_within_bounds(spark, root):
+    con = duck(root)
+    exact = dict(con.execute(
+        "SELECT CASE WHEN created_utc IS NULL OR created_utc = 0 THEN '<null>' "
+        "ELSE strftime(make_timestamp(created_utc * 1000000), '%Y-%m') END, "
+        "count(DISTINCT author) FROM forum_comment GROUP BY 1").fetchall())
+    for r in K.approx_monthly_active_authors(spark, root).collect():
+        want = exact[r.month if r.month is not None else "<null>"]
+        assert abs(r.n_est - want) <= 0.02 * want
+
+
+def test_all_null_authors_estimate_zero(spark):
+    from threadline.plans.sketches import LG_K_PER_GROUP, distinct_estimate
+    df = spark.createDataFrame([("s", None), ("s", None)], "subreddit string, author string")
+    assert df.groupBy("subreddit").agg(distinct_estimate("author", LG_K_PER_GROUP).alias("e")) \
+        .collect()[0].e == 0.0

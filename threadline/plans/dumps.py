@@ -81,48 +81,43 @@ def ingest_dumps_report(spark: SparkSession, root: str) -> DataFrame:
                          tables.submissions(spark, root))
 
 
-def _kind_records(parsed: DataFrame) -> list[tuple[str, DataFrame, list[str]]]:
-    return [(D.COMMENT, D.clean_comment_records(parsed), COMMENT_COLUMNS),
-            (D.SUBMISSION, D.clean_submission_records(parsed), SUBMISSION_COLUMNS)]
-
-
 def dump_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Ids shipped more than once per kind: copies, distinct versions and
     the first copy's position.
 
-    Copies are first collapsed per identical cleaned record (partial
-    aggregation), then per id.
+    One pass over the flat staged shape (both kinds' cleaned columns, the
+    other kind's NULL): copies are first collapsed per identical cleaned
+    record (partial aggregation), then per id.
     """
-    out = None
-    for kind, recs, cols in _kind_records(_parsed(spark, root)):
-        versions = recs.groupBy(*cols).agg(F.count("*").alias("n"),
-                                           F.min(F.struct("file", "line")).alias("f"))
-        per_id = versions.groupBy("id").agg(
-            F.sum("n").alias("copies"), F.count("*").alias("versions"),
-            F.min("f").alias("f"))
-        part = per_id.where(F.col("copies") >= 2).select(
-            F.lit(kind).alias("kind"), "id", F.col("copies").cast("bigint"),
-            F.col("versions").cast("bigint"), F.col("f.file").alias("first_file"),
-            F.col("f.line").alias("first_line"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    staged = D.staged_records(_parsed(spark, root)).where(F.col("reason").isNull())
+    record = [f"c_{c}" for c in COMMENT_COLUMNS] + [f"s_{c}" for c in SUBMISSION_COLUMNS]
+    key = F.coalesce(F.col("c_id"), F.col("s_id")).alias("id")
+    versions = staged.groupBy("kind", key, *record).agg(
+        F.count("*").alias("n"), F.min(F.struct("file", "line")).alias("f"))
+    per_id = versions.groupBy("kind", "id").agg(
+        F.sum("n").alias("copies"), F.count("*").alias("versions"), F.min("f").alias("f"))
+    return per_id.where(F.col("copies") >= 2).select(
+        "kind", "id", F.col("copies").cast("bigint"), F.col("versions").cast("bigint"),
+        F.col("f.file").alias("first_file"), F.col("f.line").alias("first_line"))
 
 
 FILE_MONTH_PATTERN = r"R[CS]_(\d{4}-\d{2})"
 
 
 def late_records_report(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted records created in an earlier month than their file's month."""
-    out = None
-    for kind, recs, _ in _kind_records(_parsed(spark, root)):
-        month = F.regexp_extract(D.file_name(F.col("file")), FILE_MONTH_PATTERN, 1)
-        part = (recs.select("file", "line", F.lit(kind).alias("kind"), "id", "created_utc",
-                            month.alias("file_month"),
-                            utc_month(F.col("created_utc")).alias("record_month"))
-                .where((F.col("file_month") != "") & (F.col("created_utc") != 0)
-                       & (F.col("record_month") < F.col("file_month"))))
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Accepted records created in an earlier month than their file's month.
+
+    ``id`` and ``created_utc`` are decoded alike for both kinds, so one
+    pass covers comments and posts."""
+    acc = _parsed(spark, root).where(F.col("reason").isNull())
+    doc = F.col("doc")
+    month = F.regexp_extract(D.file_name(F.col("file")), FILE_MONTH_PATTERN, 1)
+    return (acc.select("file", "line", "kind", D.cleaned_id(doc).alias("id"),
+                       D.cleaned_epoch(doc, "created_utc").alias("created_utc"))
+            .select("file", "line", "kind", "id", "created_utc", month.alias("file_month"),
+                    utc_month(F.col("created_utc")).alias("record_month"))
+            .where((F.col("file_month") != "") & (F.col("created_utc") != 0)
+                   & (F.col("record_month") < F.col("file_month"))))
 
 
 # Top-level keys each record kind decodes; all other keys are ignored.

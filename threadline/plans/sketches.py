@@ -1,9 +1,10 @@
 """Bounded-memory estimates over stored comments.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a relative
-standard deviation well inside each query's allowed error; quantiles use
-Spark's Greenwald-Khanna ``percentile_approx``.  Both keep a fixed-size
-buffer per group and merge partial buffers across tasks.
+Distinct counts use Apache DataSketches HyperLogLog sketches
+(``hll_sketch_agg``) sized so the relative standard error is well inside
+each query's allowed error; quantiles use Spark's Greenwald-Khanna
+``percentile_approx``.  Both keep a fixed-size buffer per group and merge
+partial buffers across tasks.
 """
 
 from __future__ import annotations
@@ -15,16 +16,22 @@ from threadline import tables
 from threadline.functions.cleaning import utc_month
 from threadline.operators.ranking import count_groups, top_k
 
-# Relative standard deviations: 0.5% keeps a 2% bound at four deviations,
-# 1% keeps a 5% bound at five.
-RSD_TIGHT = 0.005
-RSD_PER_GROUP = 0.01
+# Sketch sizes (log2 of the register count): 16 gives about 0.4% relative
+# standard error, keeping a 2% bound at five errors; 14 gives about 0.8%,
+# keeping a 5% bound at six, with 16 KiB per group.
+LG_K_TIGHT = 16
+LG_K_PER_GROUP = 14
+
+
+def distinct_estimate(col: str, lg_k: int):
+    """Estimated distinct non-null values of ``col`` (0.0 when none)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
 def approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct non-null commenters."""
     c = tables.comments(spark, root)
-    return c.agg(F.approx_count_distinct("author", RSD_TIGHT).cast("double").alias("n_est"))
+    return c.agg(distinct_estimate("author", LG_K_TIGHT).alias("n_est"))
 
 
 def approx_distinct_authors_by_subreddit(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +39,7 @@ def approx_distinct_authors_by_subreddit(spark: SparkSession, root: str) -> Data
     c = tables.comments(spark, root)
     return c.groupBy("subreddit").agg(
         F.count("*").alias("n"),
-        F.approx_count_distinct("author", RSD_PER_GROUP).cast("double").alias("n_est"))
+        distinct_estimate("author", LG_K_PER_GROUP).alias("n_est"))
 
 
 def approx_monthly_active_authors(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +47,7 @@ def approx_monthly_active_authors(spark: SparkSession, root: str) -> DataFrame:
     c = tables.comments(spark, root)
     return c.groupBy(utc_month(F.col("created_utc")).alias("month")).agg(
         F.count("*").alias("n"),
-        F.approx_count_distinct("author", RSD_TIGHT).cast("double").alias("n_est"))
+        distinct_estimate("author", LG_K_TIGHT).alias("n_est"))
 
 
 def approx_top_authors(spark: SparkSession, root: str, k: int = 100) -> DataFrame:

@@ -208,6 +208,16 @@ def _epoch(doc: Column, field: str) -> Column:
     return F.coalesce(epoch_seconds(_epoch_text(doc, field)), F.lit(0).cast("bigint"))
 
 
+def cleaned_id(doc: Column) -> Column:
+    """The record id with NUL removed (``''`` when missing)."""
+    return _string(doc, "id")
+
+
+def cleaned_epoch(doc: Column, field: str) -> Column:
+    """An epoch field as whole seconds (0 when missing or empty)."""
+    return _epoch(doc, field)
+
+
 def comment_columns(doc: Column) -> list[Column]:
     """The 8 stored comment columns cleaned from a decoded comment record."""
     return [
