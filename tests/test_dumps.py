@@ -27,3 +27,8 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_sql(spark, root, query, sql):
     assert_same_rows(query(spark, root), sql, root)
+
+
+def test_ranking_after_load(spark, root):
+    assert_same_rows(P.subreddit_ranking_after_load(spark, root),
+                     P.SUBREDDIT_RANKING_AFTER_LOAD_SQL, root)

@@ -87,3 +87,20 @@ def test_create_truncate_drop(spark, root, scratch_dir):
     assert spark.table("forum_t.comment").count() == 0
     Y.manage_forum_tables(spark, f"{scratch_dir}/db", "drop", "forum_t")
     assert not spark.catalog.tableExists("forum_t.comment")
+
+
+@pytest.mark.parametrize("query,sql", [
+    (V.author_retention_by_month, V.AUTHOR_RETENTION_BY_MONTH_SQL),
+], ids=["retention"])
+def test_added_activity_queries(spark, root, query, sql):
+    assert_same_rows(query(spark, root), sql, root)
+
+
+def test_depth_histogram(spark, root):
+    from threadline.plans import threads as T
+    assert_same_rows(V.thread_depth_histogram(spark, root), T.THREAD_DEPTH_HISTOGRAM_SQL, root)
+
+
+def test_late_record_rate(spark, root):
+    from threadline.plans import dumps as P
+    assert_same_rows(P.late_record_rate_by_file(spark, root), P.LATE_RECORD_RATE_BY_FILE_SQL, root)

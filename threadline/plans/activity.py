@@ -185,3 +185,57 @@ SELECT r.rank, r.a, r.b, r.shared, sa.n AS authors_a, sb.n AS authors_b,
 FROM ranked r JOIN sizes sa ON sa.subreddit = r.a JOIN sizes sb ON sb.subreddit = r.b
 WHERE r.rank <= 1000
 """
+
+
+def _month_index(epoch_col):
+    """Months since 0000-01 of UTC epoch seconds (NULL for 0 or NULL)."""
+    month = utc_month(epoch_col)
+    return (F.substring(month, 1, 4).cast("int") * 12
+            + F.substring(month, 6, 2).cast("int") - 1)
+
+
+def author_retention_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per calendar month: commenters active in it, and how many of them
+    comment again in the following month.
+
+    Activity is the distinct (author, month) set; retention is an equi-join
+    of that set with itself shifted by one month, so each author-month
+    meets at most one partner and no pairs are formed inside a group.
+    """
+    c = tables.comments(spark, root).where(
+        F.col("author").isNotNull() & (F.col("created_utc") != 0))
+    active = c.select("author", _month_index(F.col("created_utc")).alias("m")).distinct()
+    later = active.select("author", (F.col("m") - 1).alias("m"), F.lit(True).alias("_next"))
+    flagged = active.join(later, ["author", "m"], "left")
+    per_month = flagged.groupBy("m").agg(
+        F.count("*").alias("active_authors"),
+        F.count("_next").alias("retained_next_month"))
+    label = F.concat(F.lpad(F.floor(F.col("m") / 12).cast("string"), 4, "0"), F.lit("-"),
+                     F.lpad((F.col("m") % 12 + 1).cast("string"), 2, "0"))
+    return per_month.select(
+        label.alias("month"), F.col("active_authors").cast("bigint"),
+        F.col("retained_next_month").cast("bigint"),
+        (F.col("retained_next_month") / F.col("active_authors")).alias("retention"))
+
+
+def thread_depth_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Comments per reply depth in each community (NULL depth: on or into a
+    reply cycle), showing how conversational each community is."""
+    from threadline.operators.threads import thread_depths
+
+    c = tables.comments(spark, root)
+    depths = thread_depths(c)
+    return c.select("id", "subreddit").join(depths, "id").groupBy("subreddit", "depth") \
+        .agg(F.count("*").alias("comments"))
+
+
+AUTHOR_RETENTION_BY_MONTH_SQL = """
+WITH active AS (
+    SELECT DISTINCT author, strftime(make_timestamp(created_utc * 1000000), '%Y-%m') AS month,
+           date_trunc('month', make_timestamp(created_utc * 1000000)) AS m
+    FROM forum_comment WHERE author IS NOT NULL AND created_utc <> 0)
+SELECT a.month, count(*) AS active_authors, count(b.author) AS retained_next_month,
+       count(b.author) / count(*) AS retention
+FROM active a LEFT JOIN active b ON b.author = a.author AND b.m = a.m + INTERVAL 1 MONTH
+GROUP BY a.month
+"""

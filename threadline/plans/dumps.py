@@ -120,6 +120,22 @@ def late_records_report(spark: SparkSession, root: str) -> DataFrame:
                    & (F.col("record_month") < F.col("file_month"))))
 
 
+def late_record_rate_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per dump file named with a month: accepted records, how many were
+    created in an earlier month, and that share."""
+    acc = _parsed(spark, root).where(F.col("reason").isNull())
+    month = F.regexp_extract(D.file_name(F.col("file")), FILE_MONTH_PATTERN, 1)
+    created = D.cleaned_epoch(F.col("doc"), "created_utc")
+    rows = acc.select("file", "kind", month.alias("file_month"),
+                      utc_month(created).alias("record_month")) \
+        .where(F.col("file_month") != "")
+    late = F.col("record_month").isNotNull() & (F.col("record_month") < F.col("file_month"))
+    return rows.groupBy("file", "kind").agg(
+        F.count("*").alias("records"), F.count_if(late).alias("late")) \
+        .select("file", "kind", "records", "late",
+                (F.col("late") / F.col("records")).alias("late_share"))
+
+
 # Top-level keys each record kind decodes; all other keys are ignored.
 KNOWN_KEYS = {
     D.COMMENT: [name for name, _ in COMMENT_FIELDS],
@@ -373,3 +389,33 @@ SELECT subreddit, count(*) AS n FROM firsts WHERE rn = 1 GROUP BY subreddit
 STREAM_REJECT_COUNTS_SQL = _PARSED + """
 SELECT file, reason, count(*) AS n FROM parsed WHERE reason IS NOT NULL GROUP BY file, reason
 """
+
+LATE_RECORD_RATE_BY_FILE_SQL = _PARSED + """
+, recs AS (
+    SELECT file, kind,
+           regexp_extract(regexp_extract(file, '[^/]*$'), 'R[CS]_([0-9]{4}-[0-9]{2})', 1)
+               AS file_month,
+           CASE WHEN created_utc = 0 THEN NULL
+                ELSE strftime(make_timestamp(created_utc * 1000000), '%Y-%m') END AS record_month
+    FROM parsed WHERE reason IS NULL)
+SELECT file, kind, count(*) AS records,
+       count(*) FILTER (WHERE record_month < file_month) AS late,
+       count(*) FILTER (WHERE record_month < file_month) / count(*) AS late_share
+FROM recs WHERE file_month <> '' GROUP BY file, kind
+"""
+
+SUBREDDIT_RANKING_AFTER_LOAD_SQL = _PARSED + f"""
+, cleaned AS (
+    SELECT file, line, {_COMMENT_SELECT} FROM parsed
+    WHERE reason IS NULL AND kind = 'comment'),
+firsts AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY file, line) AS rn FROM cleaned),
+loaded AS (
+    SELECT subreddit FROM forum_comment
+    UNION ALL
+    SELECT subreddit FROM firsts f
+    WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM forum_comment c WHERE c.id = f.id)),
+counts AS (SELECT subreddit, count(*) AS n FROM loaded GROUP BY subreddit)
+SELECT row_number() OVER (ORDER BY n DESC, subreddit ASC NULLS LAST) AS rank, subreddit, n
+FROM counts ORDER BY rank LIMIT 1000
+"""

@@ -113,3 +113,9 @@ ranked AS (
     FROM forum_comment c LEFT JOIN counts n ON n.target = c.id)
 SELECT * FROM ranked WHERE rank <= 100
 """
+
+THREAD_DEPTH_HISTOGRAM_SQL = f"""
+WITH d AS ({_DEPTHS})
+SELECT c.subreddit, d.depth, count(*) AS comments
+FROM forum_comment c JOIN d ON d.id = c.id GROUP BY c.subreddit, d.depth
+"""
