@@ -192,6 +192,22 @@ def _string(doc: Column, field: str) -> Column:
     return F.coalesce(strip_nul(F.try_variant_get(doc, f"$.{field}", "string")), F.lit(""))
 
 
+def number_or_string(doc: Column, field: str) -> Column:
+    """A string field that also accepts a number, as its decimal text:
+    integers as written, other numbers as their exact value without
+    exponent or trailing fractional zeros (``1.6725e9`` -> ``1672500000``)."""
+    t = _json_type(doc, field)
+    path = f"$.{field}"
+    decimal_text = F.regexp_replace(
+        F.try_variant_get(doc, path, "decimal(38,9)").cast("string"), r"\.?0*$", "")
+    number = (F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(doc, path, "bigint")
+                     .cast("string"))
+              .otherwise(decimal_text))
+    text = F.when(_is_numeric_type(t), number).otherwise(
+        F.try_variant_get(doc, path, "string"))
+    return F.coalesce(strip_nul(text), F.lit(""))
+
+
 def _int(doc: Column, field: str) -> Column:
     return F.coalesce(F.try_variant_get(doc, f"$.{field}", "bigint"), F.lit(0).cast("bigint"))
 
@@ -224,7 +240,7 @@ def comment_columns(doc: Column) -> list[Column]:
         _string(doc, "id").alias("id"),
         _string(doc, "body").alias("text"),
         strip_type_prefix(_string(doc, "link_id")).alias("submission_id"),
-        strip_type_prefix(_string(doc, "parent_id")).alias("parent_id"),
+        strip_type_prefix(number_or_string(doc, "parent_id")).alias("parent_id"),
         _string(doc, "subreddit").alias("subreddit"),
         _string(doc, "author").alias("author"),
         _int(doc, "score").alias("score"),

@@ -89,7 +89,11 @@ SELECT file, line, value, kind,
     clean_id AS id,
     coalesce(replace(json_extract_string(j, '$.body'), chr(0), ''), '') AS body,
     coalesce(replace(json_extract_string(j, '$.link_id'), chr(0), ''), '') AS link_id,
-    coalesce(replace(json_extract_string(j, '$.parent_id'), chr(0), ''), '') AS parent_id,
+    coalesce(replace(CASE
+        WHEN t_parent_id IN ('BIGINT', 'UBIGINT') THEN json_extract_string(j, '$.parent_id')
+        WHEN t_parent_id = 'DOUBLE' THEN rtrim(rtrim(CAST(TRY_CAST(
+            json_extract_string(j, '$.parent_id') AS DECIMAL(38, 9)) AS VARCHAR), '0'), '.')
+        ELSE json_extract_string(j, '$.parent_id') END, chr(0), ''), '') AS parent_id,
     coalesce(replace(json_extract_string(j, '$.subreddit'), chr(0), ''), '') AS subreddit,
     coalesce(replace(json_extract_string(j, '$.author'), chr(0), ''), '') AS author,
     coalesce(TRY_CAST(json_extract_string(j, '$.score') AS BIGINT), 0) AS score,
