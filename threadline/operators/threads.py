@@ -32,26 +32,37 @@ def parent_links(comments: DataFrame) -> DataFrame:
 
 
 def thread_depths(comments: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(id, root_id, depth)`` for every comment; NULL on or into a cycle."""
+    """``(id, root_id, depth)`` for every comment; NULL on or into a cycle.
+
+    Only the comments still unresolved are rewritten each round: every
+    round checkpoints the rows it stepped, and resolved rows stay where they
+    were written, so the total written is the comment count plus the sum of
+    the unresolved counts, not the comment count times the rounds.
+    """
     spark = comments.sparkSession
     checkpoint_dir(spark)
     links = parent_links(comments)
     total = links.count()
-    state = links.select(
+    first = links.select(
         "id",
         F.when(F.col("parent").isNull(), F.col("id")).alias("root"),
         F.when(F.col("parent").isNull(), F.lit(0)).alias("depth"),
         F.col("parent").alias("anc"),
         F.lit(1).cast("bigint").alias("dist"),
     ).checkpoint(eager=True)
+    resolved = [first.where(F.col("root").isNotNull())]
+    pending = first.where(F.col("root").isNull())
     span = 1
     for _ in range(max_rounds):
-        pending = state.where(F.col("root").isNull())
         if span > total or pending.isEmpty():
             break
-        lookup = state.select(F.col("id").alias("l_id"), F.col("root").alias("l_root"),
-                              F.col("depth").alias("l_depth"), F.col("anc").alias("l_anc"),
-                              F.col("dist").alias("l_dist"))
+        known = resolved[0]
+        for part in resolved[1:]:
+            known = known.unionByName(part)
+        lookup = known.unionByName(pending).select(
+            F.col("id").alias("l_id"), F.col("root").alias("l_root"),
+            F.col("depth").alias("l_depth"), F.col("anc").alias("l_anc"),
+            F.col("dist").alias("l_dist"))
         stepped = pending.join(lookup, pending["anc"] == lookup["l_id"]).select(
             "id",
             F.col("l_root").alias("root"),
@@ -59,8 +70,11 @@ def thread_depths(comments: DataFrame, max_rounds: int = 64) -> DataFrame:
                    (F.col("dist") + F.col("l_depth")).cast("int")).alias("depth"),
             F.when(F.col("l_root").isNull(), F.col("l_anc")).alias("anc"),
             F.when(F.col("l_root").isNull(), F.col("dist") + F.col("l_dist")).alias("dist"),
-        )
-        state = state.where(F.col("root").isNotNull()).unionByName(stepped) \
-            .checkpoint(eager=True)
+        ).checkpoint(eager=True)
+        resolved.append(stepped.where(F.col("root").isNotNull()))
+        pending = stepped.where(F.col("root").isNull())
         span *= 2
-    return state.select("id", F.col("root").alias("root_id"), F.col("depth").cast("int"))
+    out = pending
+    for part in resolved:
+        out = out.unionByName(part)
+    return out.select("id", F.col("root").alias("root_id"), F.col("depth").cast("int"))
