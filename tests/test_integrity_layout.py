@@ -67,11 +67,13 @@ def test_clustered_files_are_sorted_and_disjoint(spark, root, scratch_dir):
 
 def test_repair_is_idempotent(spark, root, scratch_dir):
     from threadline import tables
-    path = f"{scratch_dir}/comment"
-    tables.comments(spark, root).write.parquet(path)
-    once = sorted(I.repair_comment_table(spark, path).collect())
-    twice = sorted(I.repair_comment_table(spark, path).collect())
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS repair_t LOCATION '{scratch_dir}/db'")
+    name = "repair_t.comment_" + str(abs(hash(root)) % 10_000)
+    tables.comments(spark, root).write.saveAsTable(name)
+    once = sorted(I.repair_comment_table(spark, name).collect())
+    twice = sorted(I.repair_comment_table(spark, name).collect())
     assert once == twice
+    assert len(once) == tables.comments(spark, root).count()
     assert not [r for r in once if r.parent_id is not None
                 and (r.parent_id.endswith('"') or r.parent_id == "null")]
 

@@ -81,7 +81,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.name not in registry:
             print(f"unknown query {args.name!r}; try 'list'", file=sys.stderr)
             return 2
-        registry[args.name](spark, args.root).write.mode("overwrite").parquet(args.out)
+        registry[args.name](spark, args.root).write.mode("errorifexists").parquet(args.out)
     elif args.command == "stream":
         from threadline.streaming.ingest import DumpStream, StreamOutputs
 

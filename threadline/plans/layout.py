@@ -43,7 +43,7 @@ def partition_by_subreddit(spark: SparkSession, root: str, out_path: str | None
     path = out_path or scratch_path(spark, "by-subreddit")
     names = busiest_subreddits(tables.comments(spark, root), listed)
     with_partition_value(tables.comments(spark, root), names) \
-        .write.mode("overwrite").partitionBy("part").parquet(path)
+        .write.mode("errorifexists").partitionBy("part").parquet(path)
     schema = T.StructType(COMMENT_SCHEMA.fields + [T.StructField("part", T.StringType())])
     return spark.read.schema(schema).parquet(path)
 
@@ -58,7 +58,7 @@ def cluster_table(df: DataFrame, keys: list[str], path: str, tiebreak: str | Non
     filters can be added for equality lookups.
     """
     order = [*keys, tiebreak] if tiebreak else list(keys)
-    writer = df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
+    writer = df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists")
     for col in bloom_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
     writer.parquet(path)

@@ -24,7 +24,7 @@ def text_vectors(spark: SparkSession, root: str, out_path: str | None = None) ->
     ``(id, tsv)`` and read back."""
     path = out_path or scratch_path(spark, "text-vectors")
     vectors = S.text_vectors(tables.comments(spark, root), "id", "text")
-    vectors.write.mode("overwrite").parquet(path)
+    vectors.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
