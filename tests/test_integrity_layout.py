@@ -85,6 +85,8 @@ def test_create_truncate_drop(spark, root, scratch_dir):
     con = duck(root)
     assert report["forum_t.comment"] == con.execute(
         "SELECT count(*) FROM forum_comment").fetchone()[0]
+    stats = {r.table_name: r.statistics for r in Y.analyze_forum_tables(spark, "forum_t").collect()}
+    assert str(report["forum_t.comment"]) + " rows" in stats["forum_t.comment"]
     Y.manage_forum_tables(spark, f"{scratch_dir}/db", "truncate", "forum_t")
     assert spark.table("forum_t.comment").count() == 0
     Y.manage_forum_tables(spark, f"{scratch_dir}/db", "drop", "forum_t")

@@ -134,6 +134,20 @@ def manage_forum_tables(spark: SparkSession, location: str, action: str = "creat
     return names
 
 
+def analyze_forum_tables(spark: SparkSession, database: str = "forum") -> DataFrame:
+    """Refresh the optimizer's table and column statistics of the stored
+    tables and return the table-level figures Spark recorded."""
+    rows = None
+    for table in _SCHEMAS:
+        name = f"{database}.{table}"
+        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+        stats = spark.sql(f"DESCRIBE TABLE EXTENDED {name}") \
+            .where(F.col("col_name") == "Statistics") \
+            .select(F.lit(name).alias("table_name"), F.col("data_type").alias("statistics"))
+        rows = stats if rows is None else rows.unionByName(stats)
+    return rows
+
+
 def create_forum_tables(spark: SparkSession, root: str, location: str | None = None,
                         database: str = "forum") -> DataFrame:
     """Create the stored tables (if absent) under ``location``, fill any
