@@ -86,13 +86,16 @@ def dump_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     the first copy's position.
 
     One pass over the flat staged shape (both kinds' cleaned columns, the
-    other kind's NULL): copies are first collapsed per identical cleaned
+    other kind's NULL).  Each cleaned record is reduced to the SHA-256 of its
+    JSON form, so the shuffle carries 64-character keys instead of bodies of
+    up to thousands of characters; copies are first collapsed per identical
     record (partial aggregation), then per id.
     """
     staged = D.staged_records(_parsed(spark, root)).where(F.col("reason").isNull())
     record = [f"c_{c}" for c in COMMENT_COLUMNS] + [f"s_{c}" for c in SUBMISSION_COLUMNS]
     key = F.coalesce(F.col("c_id"), F.col("s_id")).alias("id")
-    versions = staged.groupBy("kind", key, *record).agg(
+    digest = F.sha2(F.to_json(F.struct(*record)), 256).alias("record")
+    versions = staged.groupBy("kind", key, digest).agg(
         F.count("*").alias("n"), F.min(F.struct("file", "line")).alias("f"))
     per_id = versions.groupBy("kind", "id").agg(
         F.sum("n").alias("copies"), F.count("*").alias("versions"), F.min("f").alias("f"))
