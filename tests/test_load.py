@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from threadline.operators.load import ForumTablePaths, RejectBudgetExceeded, load_dumps
 from threadline.schemas import COMMENT_SCHEMA, SUBMISSION_SCHEMA, SUBREDDIT_SCHEMA
+from threadline.sources import dumps as D
 
 
 def _tables(spark, base, stored_comment_ids=()):
@@ -75,3 +76,15 @@ def test_budget_edges(spark, scratch_dir):
     except RejectBudgetExceeded:
         pass
     assert spark.read.parquet(paths2.comment).count() == 0
+
+
+def test_first_copies_ignore_partitioning(spark, root):
+    from threadline import tables
+    from threadline.operators.load import new_comments
+    lines = tables.dump_lines(spark, root)
+    stored = tables.comments(spark, root)
+    results = []
+    for n in (1, 5, 13):
+        recs = D.clean_comment_records(D.parse_dump_lines(lines.repartition(n)))
+        results.append(sorted(new_comments(recs, stored).collect()))
+    assert results[0] == results[1] == results[2]
