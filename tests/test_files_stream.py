@@ -99,3 +99,19 @@ def test_restarted_stream_equals_one_batch_load(spark, scratch_dir):
     assert sorted(spark.read.parquet(stream_paths.comment).collect()) == \
         sorted(spark.read.parquet(batch_paths.comment).collect())
     assert stream.rejects().count() == len(files)
+
+
+def test_stream_count_snapshots_equal_batch_counts(spark, scratch_dir):
+    from threadline.operators.load import first_copies
+    src = f"{scratch_dir}/incoming"
+    files = [(f"dumps/RC_2024-0{i}", _records("c", 9 + 2 * i)) for i in range(1, 5)]
+    for k, (name, lines) in enumerate(files):
+        _write(f"{src}/{name}", lines, mtime=1_700_000_000 + k)
+    stream = DumpStream(spark, src, f"{scratch_dir}/state",
+                        StreamOutputs(first_seen_comments=True), max_files_per_trigger=1)
+    stream.run_available()
+    got = {r.subreddit: r.n for r in stream.subreddit_counts().collect()}
+    recs = D.clean_comment_records(D.parse_dump_lines(scan_dump_files(spark, src)))
+    firsts = first_copies(recs, "id", ["id", "subreddit"])
+    want = {r.subreddit: r["count"] for r in firsts.groupBy("subreddit").count().collect()}
+    assert got == want
