@@ -159,6 +159,14 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def long_shingles(hashes: np.ndarray, size: int) -> np.ndarray:
+    """As ``shingles``, in time that does not depend on ``size``."""
+    n = max(len(hashes) - size + 1, 0)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _UP.upto(len(hashes)), out=sums[1:])
+    return mix((sums[size:size + n] - sums[:n]) * _DOWN.upto(len(hashes) + 1)[:n])
+
+
 def within_text(doc: np.ndarray, size: int) -> np.ndarray:
     """Which runs of ``size`` consecutive words stay within one text."""
     n = max(len(doc) - size + 1, 0)
