@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadline.llm.stored import stored
+from threadline.llm.stored import once, stored
 from threadline.tables import read_table
 
 WINDOW = 5
@@ -29,29 +29,45 @@ UNITS = ("mm|cm|m|km|in|ft|yd|mi|miles?|met(?:er|re)s?|mg|g|kg|lbs?|oz|ml|l|lit(
 SPACES = r"[\x20\x09-\x0D]+"
 
 
-def template(text: Column) -> Column:
-    """The text with placeholders, its words still at the same places."""
-    text = F.regexp_replace(text, rf"([0-9] )(?:{UNITS})(?![\p{{L}}\p{{N}}])", "$1<unit>")
-    text = F.regexp_replace(text, r"[0-9]+(?:[.,:/][0-9]+)*", "<number>")
-    text = F.regexp_replace(text, r"([\p{Ll},;] )\p{Lu}\p{Ll}+", "$1<name>")
-    return F.lower(text)
+def template(words: str) -> Column:
+    """The words of an array column in lower case, with placeholders for
+    numbers, units after a number and names after a word without full stop.
+
+    Most words begin with a small letter and need no regular expression.
+    """
+    def word(w: Column, i: Column) -> Column:
+        before = F.get(words, i - 1)
+        name = w.rlike(r"^\p{Lu}\p{Ll}") & before.rlike(r"[\p{Ll},;]$")
+        return (F.when((before >= "0") & (before < ":") & w.rlike(f"^(?:{UNITS})(?![\\p{{L}}\\p{{N}}])"), F.lit("<unit>"))
+                .when(w >= "a", F.lower(w))
+                .when(w.rlike("[0-9]"), F.lower(F.regexp_replace(w, r"[0-9]+(?:[.,:/][0-9]+)*", "<number>")))
+                .when(name, F.lower(F.regexp_replace(w, r"^\p{Lu}\p{Ll}+", "<name>")))
+                .otherwise(F.lower(w)))
+
+    return F.transform(words, word)
 
 
-def _words(text: Column) -> Column:
-    return F.split(F.btrim(text, F.lit(" \t\n\u000b\f\r")), SPACES)
+def _split(texts: DataFrame, *keys: str) -> DataFrame:
+    """The keys and the words of each text."""
+    trimmed = F.btrim("text", F.lit(" \t\n\u000b\f\r"))
+    return texts.select(*keys, once(F.split(trimmed, SPACES)).alias("words"))
 
 
 def _windows(words: str) -> Column:
-    """Hash of each run of WINDOW words in an array of word hashes."""
-    return F.expr(f"transform(sequence(0, greatest(size({words}) - {WINDOW}, 0)), "
-                  f"i -> xxhash64(slice({words}, i + 1, {WINDOW})))")
+    """Hash of each run of WINDOW words in an array of word hashes.
+
+    Elements are read one by one, as slicing copies the whole array.
+    """
+    run = ", ".join(f"{words}[i + {k}]" for k in range(WINDOW))
+    return F.expr(f"transform(sequence(0, size({words}) - {WINDOW}), i -> xxhash64({run}))")
 
 
 def _hashed(texts: DataFrame, *keys: str) -> DataFrame:
     """The keys, place and hash of every template window."""
-    hashes = F.transform(_words(template(F.col("text"))), lambda w: F.xxhash64(w))
-    return (texts.select(*keys, hashes.alias("words")).where(F.size("words") >= WINDOW)
-            .select(*keys, F.posexplode(_windows("words")).alias("place", "window")))
+    hashes = once(F.transform(template("words"), lambda w: F.xxhash64(w))).alias("hashes")
+    windows = F.when(F.size("hashes") >= WINDOW, _windows("hashes"))
+    return (_split(texts, *keys).select(*keys, hashes)
+            .select(*keys, F.posexplode(windows).alias("place", "window")))
 
 
 def item_windows(items: DataFrame) -> DataFrame:
@@ -62,7 +78,7 @@ def item_windows(items: DataFrame) -> DataFrame:
     """
     plain = F.expr(f"transform(sequence(0, greatest(size(t) - {WINDOW}, 0)), i -> "
                    f"size(filter(slice(t, i + 1, {WINDOW}), w -> NOT w LIKE '%<%>%')) >= {PLAIN_WORDS})")
-    telling = (items.select("item_id", _words(template(F.col("text"))).alias("t"))
+    telling = (_split(items, "item_id").select("item_id", once(template("words")).alias("t"))
                .where(F.size("t") >= WINDOW)
                .select("item_id", F.size("t").alias("n"), F.posexplode(plain).alias("place", "telling"))
                .where(f"telling AND (place > 0 OR n = {WINDOW})").drop("n"))
@@ -88,8 +104,8 @@ def leaks(docs: DataFrame, items: DataFrame, share: float = 0.8) -> DataFrame:
              .where(F.col("n") >= share * F.col("n_windows")))
     found = stored(found, "item-matches")
 
-    of = lambda df, prefix: df.select(df.columns[0], _words(F.col("text")).alias(f"{prefix}_words"),
-                                      _words(template(F.col("text"))).alias(f"{prefix}_template"))
+    of = lambda df, prefix: _split(df, df.columns[0]).select(
+        df.columns[0], F.col("words").alias(f"{prefix}_words"), once(template("words")).alias(f"{prefix}_template"))
     sides = (found.join(of(docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi"), "doc"), "doc_id")
              .join(of(items, "item"), "item_id"))
     # Placeholders that both texts have at the same place, with the words behind them.
@@ -99,7 +115,7 @@ def leaks(docs: DataFrame, items: DataFrame, share: float = 0.8) -> DataFrame:
         s -> s.kind LIKE '%<%>%' AND s.kind = s.other)""")
     checked = sides.select(
         "doc_id", "item_id", F.col("start").alias("place"),
-        F.round(F.col("n") / F.col("n_windows"), 4).alias("share"), slots.alias("slots"))
+        F.round(F.col("n") / F.col("n_windows"), 4).alias("share"), once(slots).alias("slots"))
     consistent = F.expr("size(array_distinct(transform(slots, s -> s.asked))) = "
                         "size(array_distinct(transform(slots, s -> struct(s.asked, s.given))))")
     return checked.where(consistent).select(

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadline.llm.stored import fresh_name, stored
+from threadline.llm.stored import fresh_name, once, stored
 from threadline.tables import read_table
 
 BLANKS = " \t\r\u000b\u000c"
@@ -29,22 +29,25 @@ def _lines(docs: DataFrame) -> DataFrame:
     """doc_id, a hash of the text, and (line number, hash) of each line that
     is not blank."""
     trimmed = F.transform(F.split("text", "\n"), lambda x, i: F.struct(
-        i.alias("line"), F.btrim(x, F.lit(BLANKS)).alias("words")))
-    full = F.filter(trimmed, lambda x: x.words != "")
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), full.alias("lines")) \
-        .select("doc_id", "text_key", F.expr("transform(lines, x -> x.line)").alias("line"),
-                F.expr("transform(lines, x -> xxhash64(x.words))").alias("hash"))
+        i.alias("line"), F.xxhash64(F.btrim(x, F.lit(BLANKS))).alias("hash"),
+        (F.btrim(x, F.lit(BLANKS)) == "").alias("blank")))
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
+                        once(F.filter(trimmed, lambda x: ~x.blank)).alias("lines"))
+    return lines.select("doc_id", "text_key", once(F.struct(
+        F.col("lines.line").alias("line"), F.col("lines.hash").alias("hash"))).alias("of")) \
+        .select("doc_id", "text_key", "of.line", "of.hash")
 
 
 def fingerprints(docs: DataFrame, window: int) -> DataFrame:
     """(doc_id, text_key, fingerprint, windows): for each fingerprint of a
     document the hash and the line numbers of every window it stands for."""
-    windows = _lines(docs).where(F.size("hash") >= window).select("doc_id", "text_key", F.expr(f"""
-        transform(sequence(0, greatest(size(hash) - {window}, 0)), i -> struct(
-            array_min(slice(hash, i + 1, {window})) AS fingerprint,
-            xxhash64(slice(hash, i + 1, {window})) AS hash,
-            slice(line, i + 1, {window}) AS lines))""").alias("w"))
-    return windows.select("doc_id", "text_key", F.inline("w"))
+    # Elements are read one by one, as slicing copies the whole array.
+    run = lambda of: ", ".join(f"{of}[i + {k}]" for k in range(window))
+    windows = F.when(F.size("hash") >= window, F.expr(f"""
+        transform(sequence(0, size(hash) - {window}), i -> struct(
+            array_min(array({run('hash')})) AS fingerprint, xxhash64({run('hash')}) AS hash,
+            array({run('line')}) AS lines))"""))
+    return _lines(docs).select("doc_id", "text_key", F.inline(windows))
 
 
 def repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadline.llm.stored import once
+
 MIN_LENGTH = 16
 #: Words before a candidate that count as beside it.
 BESIDE = 3
@@ -51,7 +53,7 @@ def findings(texts: DataFrame, *keep: str) -> DataFrame:
         s -> struct(s.word, s.written,
                     array_join(slice(words, greatest(s.word - {BESIDE - 1}, 1), least(s.word, {BESIDE})), ' ') AS beside))
         """)
-    found = (texts.where(F.col("text").rlike(_CANDIDATE)).select(*keep, words.alias("words"))
+    found = (texts.where(F.col("text").rlike(_CANDIDATE)).select(*keep, once(words).alias("words"))
              .select(*keep, F.inline(spots)))
     c, n = F.col("candidate"), F.length("candidate")
     found = found.withColumn("candidate", F.regexp_extract("written", _CANDIDATE, 0)).where("candidate RLIKE '[0-9]'")

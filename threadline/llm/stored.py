@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from threadline.session import scratch_path
 
@@ -24,3 +25,13 @@ def fresh_name(df: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def once(value: Column) -> Column:
+    """``value``, computed once a row.
+
+    Spark merges projections, which would move an array's expression into the
+    lambda functions that read the array and evaluate it for every element.
+    It doesn't do so with the output of a generator.
+    """
+    return F.explode(F.array(value))
