@@ -74,13 +74,15 @@ def without_repeated_lines(docs: DataFrame, window: int = 3, removed: str = "n_r
     result; rows without an id come first in order.
     """
     lines = stored(repeated_lines(docs, window), "repeated-lines")
-    cut = lines.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "repeated") \
-        .withColumnRenamed("repeated", "_cut")
-    joined = docs.join(cut, docs.doc_id.eqNullSafe(cut._doc) & (F.xxhash64(docs.text) == cut._key), "left")
-    text = F.when(F.col("_cut").isNull(), docs.text).otherwise(F.array_join(
-        F.filter(F.split(docs.text, "\n"), lambda x, i: ~F.array_contains("_cut", i)), "\n"))
+    found = fresh_name(docs, "cut")
+    cut = lines.select(F.struct("doc_id", "text_key", "repeated").alias(found))
+    joined = docs.join(cut, docs.doc_id.eqNullSafe(cut[found].doc_id)
+                       & (F.xxhash64(docs.text) == cut[found].text_key), "left")
+    repeated = F.col(found).repeated
+    text = F.when(repeated.isNull(), docs.text).otherwise(F.array_join(
+        F.filter(F.split(docs.text, "\n"), lambda x, i: ~F.array_contains(repeated, i)), "\n"))
     kept = [text.alias("text") if c == "text" else docs[c] for c in docs.columns]
-    return joined.select(*kept, F.coalesce(F.size("_cut"), F.lit(0)).alias(removed))
+    return joined.select(*kept, F.coalesce(F.size(repeated), F.lit(0)).alias(removed))
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:

@@ -145,11 +145,12 @@ def calibrate(measured: DataFrame, labels: DataFrame, **limits: float) -> DataFr
 
 def _with_verdict(measured: DataFrame, cutoffs: DataFrame, stratum: str, m: str, kept: str) -> DataFrame:
     """``measured`` with a boolean column: whether the document is kept."""
-    limits = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoff").alias("_cutoff"))
-    return (measured.join(limits, measured[stratum].eqNullSafe(limits._stratum), "left")
+    name = fresh_name(measured, "limit")
+    limits = cutoffs.select(F.struct("stratum", "cutoff").alias(name))
+    return (measured.join(limits, measured[stratum].eqNullSafe(limits[name].stratum), "left")
             .withColumn(kept, ~base_failed(F.col(m))
-                        & F.coalesce(severity(F.col(m)) <= F.col("_cutoff"), F.lit(True)))
-            .drop("_stratum", "_cutoff"))
+                        & F.coalesce(severity(F.col(m)) <= F.col(name).cutoff, F.lit(True)))
+            .drop(name))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **limits: float) -> DataFrame:
