@@ -4,7 +4,7 @@ import pytest
 
 from threadline.plans import analytics as A
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 CASES = [
     (A.row_count, A.ROW_COUNT_SQL),

@@ -4,7 +4,7 @@ import pytest
 
 from threadline.plans import dumps as P
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 CASES = [
     (P.route_dump_lines, P.ROUTE_DUMP_LINES_SQL),

@@ -7,7 +7,7 @@ from threadline.plans import activity as V
 from threadline.plans import integrity as I
 from threadline.plans import layout as Y
 
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 
 CASES = [
     (lambda s, r: I.check_constraints(s, r, fail=False), I.CHECK_CONSTRAINTS_SQL, "check"),

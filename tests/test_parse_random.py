@@ -9,7 +9,7 @@ import duckdb
 from threadline.plans import dumps as P
 from threadline.sources import dumps as D
 
-from conftest import rows_of_spark
+from comparison import rows_of_spark
 
 FIELDS = ["id", "body", "link_id", "parent_id", "subreddit", "author", "score", "created_utc",
           "title", "over_18", "upvote_ratio", "num_comments", "author_created_utc"]
@@ -61,7 +61,7 @@ def test_random_lines_agree_with_sql(spark, tmp_path):
                         (D.clean_comment_records(parsed), P.CLEAN_COMMENT_RECORDS_SQL),
                         (D.clean_submission_records(parsed), P.CLEAN_SUBMISSION_RECORDS_SQL)]:
         got = sorted(rows_of_spark(got_df))
-        from conftest import _norm
+        from comparison import _norm
         want = sorted(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
         assert got == want
 

@@ -9,7 +9,7 @@ from threadline.functions.text import STOP_SET
 from threadline.plans import search as Q
 from threadline.plans import sketches as K
 
-from conftest import duck
+from comparison import duck
 
 
 def test_distinct_estimates_within_bounds(spark, root):

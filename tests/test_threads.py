@@ -5,7 +5,7 @@ import pytest
 from threadline.operators.threads import thread_depths
 from threadline.plans import threads as T
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 CASES = [
     (T.comment_thread_depth, T.COMMENT_THREAD_DEPTH_SQL),
