@@ -8,6 +8,8 @@ from comparison import assert_same_rows
 
 CASES = [
     (A.row_count, A.ROW_COUNT_SQL),
+    (A.high_score_comment_texts, A.HIGH_SCORE_COMMENT_TEXTS_SQL),
+    (A.score_distribution_by_subreddit, A.SCORE_DISTRIBUTION_BY_SUBREDDIT_SQL),
     (A.subreddit_comment_count, A.SUBREDDIT_COMMENT_COUNT_SQL),
     (A.author_comment_count, A.AUTHOR_COMMENT_COUNT_SQL),
     (A.count_distinct_authors, A.COUNT_DISTINCT_AUTHORS_SQL),

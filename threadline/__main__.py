@@ -36,6 +36,13 @@ def _table_paths(folder: str):
                            subreddit=f"{base}/subreddit", rejects=f"{base}/rejects")
 
 
+def _print_rows(df) -> None:
+    """All rows as tab-separated lines under a header, a partition at a time."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="threadline")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
@@ -75,7 +82,7 @@ def main(argv: list[str] | None = None) -> int:
                  else scan_dump_files(spark, args.dumps))
         result = load_dumps(spark, lines, _table_paths(args.tables),
                             max_rejects=args.max_rejects)
-        result.report.orderBy("file").show(1000, truncate=False)
+        _print_rows(result.report.orderBy("file"))
     elif args.command == "query":
         registry = _queries()
         if args.name not in registry:
@@ -89,7 +96,7 @@ def main(argv: list[str] | None = None) -> int:
                                 StreamOutputs(load_tables=_table_paths(args.tables)),
                                 max_files_per_trigger=args.files_per_batch)
         stream_job.run_available()
-        stream_job.report().orderBy("file").show(1000, truncate=False)
+        _print_rows(stream_job.report().orderBy("file"))
     return 0
 
 

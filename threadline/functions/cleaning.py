@@ -90,6 +90,7 @@ def utc_month(epoch: Column | str) -> Column:
     mp = F.floor((F.lit(5) * doy + 2) / 153)
     month = F.when(mp < 10, mp + 3).otherwise(mp - 9)
     year = yoe + era * 400 + F.when(month <= 2, 1).otherwise(0)
-    text = F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"),
+    digits = year.cast("string")
+    text = F.concat(F.when(F.length(digits) < 4, F.lpad(digits, 4, "0")).otherwise(digits), F.lit("-"),
                     F.lpad(month.cast("string"), 2, "0"))
     return F.when(s.isNull() | (s == 0), F.lit(None).cast("string")).otherwise(text)

@@ -31,18 +31,19 @@ def parent_links(comments: DataFrame) -> DataFrame:
         .select("id", F.col("pid").alias("parent"))
 
 
-def thread_depths(comments: DataFrame, max_rounds: int = 64) -> DataFrame:
+def thread_depths(comments: DataFrame) -> DataFrame:
     """``(id, root_id, depth)`` for every comment; NULL on or into a cycle.
 
     Only the comments still unresolved are rewritten each round: every
     round checkpoints the rows it stepped, and resolved rows stay where they
     were written, so the total written is the comment count plus the sum of
-    the unresolved counts, not the comment count times the rounds.
+    the unresolved counts, not the comment count times the rounds.  A round
+    that resolves nothing is the last: a comment deeper than all resolved ones
+    would have an ancestor that this round resolves, so the rest are cyclic.
     """
     spark = comments.sparkSession
     checkpoint_dir(spark)
     links = parent_links(comments)
-    total = links.count()
     first = links.select(
         "id",
         F.when(F.col("parent").isNull(), F.col("id")).alias("root"),
@@ -52,10 +53,7 @@ def thread_depths(comments: DataFrame, max_rounds: int = 64) -> DataFrame:
     ).checkpoint(eager=True)
     resolved = [first.where(F.col("root").isNotNull())]
     pending = first.where(F.col("root").isNull())
-    span = 1
-    for _ in range(max_rounds):
-        if span > total or pending.isEmpty():
-            break
+    while not pending.isEmpty():
         known = resolved[0]
         for part in resolved[1:]:
             known = known.unionByName(part)
@@ -73,7 +71,8 @@ def thread_depths(comments: DataFrame, max_rounds: int = 64) -> DataFrame:
         ).checkpoint(eager=True)
         resolved.append(stepped.where(F.col("root").isNotNull()))
         pending = stepped.where(F.col("root").isNull())
-        span *= 2
+        if resolved[-1].isEmpty():
+            break
     out = pending
     for part in resolved:
         out = out.unionByName(part)

@@ -204,6 +204,32 @@ SELECT * FROM forum_comment WHERE subreddit = 'askanyone' AND score > 100
 """
 
 
+def high_score_comment_texts(spark: SparkSession, root: str, subreddit: str = HOT_SUBREDDIT,
+                             above: int = 100) -> DataFrame:
+    """Text and score of the comments that ``high_score_comments`` finds."""
+    return high_score_comments(spark, root, subreddit, above).select("text", "score")
+
+
+HIGH_SCORE_COMMENT_TEXTS_SQL = """
+SELECT text, score FROM forum_comment WHERE subreddit = 'askanyone' AND score > 100
+"""
+
+
+def score_distribution_by_subreddit(spark: SparkSession, root: str, width: int = 10) -> DataFrame:
+    """Comments per community and score bin; bin ``b`` starts at ``b * width``."""
+    score = F.col("score")
+    # Whole-number arithmetic, exact for any 64-bit score.
+    low = F.expr(f"score div {width}") - F.when((score < 0) & (score % width != 0), 1).otherwise(0)
+    return (tables.comments(spark, root).where(score.isNotNull())
+            .groupBy("subreddit", low.cast("long").alias("bin")).agg(F.count("*").alias("n")))
+
+
+SCORE_DISTRIBUTION_BY_SUBREDDIT_SQL = """
+SELECT subreddit, CAST(floor(score / 10.0) AS BIGINT) AS bin, count(*) AS n
+FROM forum_comment WHERE score IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def dated_comments(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Up to ``n`` comments with a known creation time (lowest ids)."""
     c = tables.comments(spark, root)
@@ -225,6 +251,11 @@ SELECT * FROM forum_submission ORDER BY id LIMIT 100
 """
 
 
+def preview_comments(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """Any ``n`` stored comments for a quick look."""
+    return tables.comments(spark, root).select(*COMMENT_COLUMNS).limit(n)
+
+
 def last_comment_by_id(spark: SparkSession, root: str) -> DataFrame:
     """The comment with the greatest id in byte order (``z`` after ``10``)."""
     return tables.comments(spark, root).orderBy(F.col("id").desc()).limit(1) \

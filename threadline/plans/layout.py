@@ -4,6 +4,8 @@ column profiles and table management.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,9 +151,13 @@ def analyze_forum_tables(spark: SparkSession, database: str = "forum") -> DataFr
 
 
 def create_forum_tables(spark: SparkSession, root: str, location: str | None = None,
-                        database: str = "forum") -> DataFrame:
+                        database: str | None = None) -> DataFrame:
     """Create the stored tables (if absent) under ``location``, fill any
-    empty one from the tables in ``root``, and report their row counts."""
+    empty one from the tables in ``root``, and report their row counts.
+
+    Unless named, each root has a database of its own.
+    """
+    database = database or f"forum_{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:10]}"
     where = location or scratch_path(spark, "tables")
     names = manage_forum_tables(spark, where, "create", database)
     sources = {"comment": tables.COMMENT, "submission": tables.SUBMISSION,

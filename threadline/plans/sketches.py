@@ -24,8 +24,11 @@ LG_K_PER_GROUP = 14
 
 
 def distinct_estimate(col: str, lg_k: int):
-    """Estimated distinct non-null values of ``col`` (0.0 when none)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    """Estimated distinct non-null values of ``col`` (0.0 when none).
+
+    Sketches skip empty strings, so every value gets a prefix.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col)), lg_k)).cast("double")
 
 
 def approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:

@@ -163,6 +163,8 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     cleaning projections read.  Blank lines are dropped here.
     """
     kind = kind_of(F.col("file"))
+    # An object may name a key twice; the last value counts.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The line is decoded inside a one-element explode: a generator output is
     # computed once per row, and filters on the reason (which reads the
     # decoded value dozens of times) cannot be pushed below it, where they
