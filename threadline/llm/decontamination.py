@@ -26,48 +26,33 @@ PLAIN_WORDS = 2
 UNITS = ("mm|cm|m|km|in|ft|yd|mi|miles?|met(?:er|re)s?|mg|g|kg|lbs?|oz|ml|l|lit(?:er|re)s?|s|sec|seconds?|"
          "min|minutes?|h|hours?|days?|weeks?|months?|years?|kmh|mph|%|percent|dollars?|euros?|cents?|°[CF]")
 
-SPACES = r"[\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]"
 
 
-def template(words: str) -> Column:
-    """The words of an array column in lower case, with placeholders for
-    numbers, units after a number and names after a word without full stop.
+def template(text: Column) -> Column:
+    """``text`` in lower case, with placeholders for names after a word without
+    full stop, units after a number and numbers.
 
-    Most words begin with a small letter and need no regular expression.
+    Every placeholder stands inside the word it replaces, so that a text and
+    its template have the same number of words.
     """
-    def word(w: Column, i: Column) -> Column:
-        before = F.get(words, i - 1)
-        name = w.rlike(r"^\p{Lu}\p{Ll}") & before.rlike(r"[\p{Ll},;]$")
-        return (F.when((before >= "0") & (before < ":") & w.rlike(f"^(?:{UNITS})(?![\\p{{L}}\\p{{N}}])"), F.lit("<unit>"))
-                .when(w >= "a", F.lower(w))
-                .when(w.rlike("[0-9]"), F.lower(F.regexp_replace(w, r"[0-9]+(?:[.,:/][0-9]+)*", "<number>")))
-                .when(name, F.lower(F.regexp_replace(w, r"^\p{Lu}\p{Ll}+", "<name>")))
-                .otherwise(F.lower(w)))
+    # The look-behind follows the capital letter, so that few places need it.
+    text = F.regexp_replace(text, rf"\p{{Lu}}(?<=[\p{{Ll}},;]{SPACE}{{1,9}}\p{{Lu}})\p{{Ll}}++", "<name>")
+    text = F.regexp_replace(text, rf"([0-9]\S*+{SPACE}++)(?:{UNITS})(?![\p{{L}}\p{{N}}])", "$1<unit>")
+    return F.lower(F.regexp_replace(text, r"[0-9]++(?:[.,:/][0-9]++)*+", "<number>"))
 
-    return F.transform(words, word)
 
+def _words(text: Column) -> Column:
+    return once(F.split(F.btrim(text, F.lit(" \t\n\u000b\f\r")), f"{SPACE}+"))
 
-def _split(texts: DataFrame, *keys: str) -> DataFrame:
-    """The keys and the words of each text."""
-    trimmed = F.btrim("text", F.lit(" \t\n\u000b\f\r"))
-    return texts.select(*keys, once(F.split(trimmed, SPACES)).alias("words"))
 
-
-def _windows(words: str) -> Column:
-    """Hash of each run of WINDOW words in an array of word hashes.
-
-    Elements are read one by one, as slicing copies the whole array.
-    """
-    run = ", ".join(f"{words}[i + {k}]" for k in range(WINDOW))
-    return F.expr(f"transform(sequence(0, size({words}) - {WINDOW}), i -> xxhash64({run}))")
-
-
-def _hashed(texts: DataFrame, *keys: str) -> DataFrame:
-    """The keys, place and hash of every template window."""
-    hashes = once(F.transform(template("words"), lambda w: F.xxhash64(w))).alias("hashes")
-    windows = F.when(F.size("hashes") >= WINDOW, _windows("hashes"))
-    return (_split(texts, *keys).select(*keys, hashes)
-            .select(*keys, F.posexplode(windows).alias("place", "window")))
+def _windows(texts: DataFrame, *keys: str) -> DataFrame:
+    """The keys, place and hash of every run of WINDOW template words."""
+    run = ", ".join(f"words[place + {k}]" for k in range(WINDOW))
+    return (texts.select(*keys, _words(template(F.col("text"))).alias("words"))
+            .select(*keys, "words", F.posexplode("words").alias("place", "word"))
+            .where(F.col("place") <= F.size("words") - WINDOW)
+            .select(*keys, "place", F.expr(f"xxhash64({run})").alias("window")))
 
 
 def item_windows(items: DataFrame) -> DataFrame:
@@ -78,12 +63,12 @@ def item_windows(items: DataFrame) -> DataFrame:
     """
     plain = F.expr(f"transform(sequence(0, greatest(size(t) - {WINDOW}, 0)), i -> "
                    f"size(filter(slice(t, i + 1, {WINDOW}), w -> NOT w LIKE '%<%>%')) >= {PLAIN_WORDS})")
-    telling = (_split(items, "item_id").select("item_id", once(template("words")).alias("t"))
+    telling = (items.select("item_id", _words(template(F.col("text"))).alias("t"))
                .where(F.size("t") >= WINDOW)
                .select("item_id", F.size("t").alias("n"), F.posexplode(plain).alias("place", "telling"))
                .where(f"telling AND (place > 0 OR n = {WINDOW})").drop("n"))
     counts = telling.groupBy("item_id").agg(F.count("*").alias("n_windows"))
-    return (_hashed(items, "item_id").join(telling.drop("telling"), ["item_id", "place"])
+    return (_windows(items, "item_id").join(telling.drop("telling"), ["item_id", "place"])
             .join(counts, "item_id").withColumnRenamed("place", "item_place"))
 
 
@@ -98,14 +83,14 @@ def leaks(docs: DataFrame, items: DataFrame, share: float = 0.8) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     items = items.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     wanted = stored(item_windows(items), "item-windows")
-    found = (_hashed(docs, "doc_id").join(wanted, "window")
+    found = (_windows(docs, "doc_id").join(wanted, "window")
              .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("start"))
              .agg(F.countDistinct("item_place").alias("n"), F.max("n_windows").alias("n_windows"))
              .where(F.col("n") >= share * F.col("n_windows")))
     found = stored(found, "item-matches")
 
-    of = lambda df, prefix: _split(df, df.columns[0]).select(
-        df.columns[0], F.col("words").alias(f"{prefix}_words"), once(template("words")).alias(f"{prefix}_template"))
+    of = lambda df, prefix: df.select(df.columns[0], "text", _words(F.col("text")).alias(f"{prefix}_words")).select(
+        df.columns[0], f"{prefix}_words", _words(template(F.col("text"))).alias(f"{prefix}_template"))
     sides = (found.join(of(docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi"), "doc"), "doc_id")
              .join(of(items, "item"), "item_id"))
     # Placeholders that both texts have at the same place, with the words behind them.
