@@ -75,7 +75,8 @@ def without_repeated_lines(docs: DataFrame, window: int = 3, removed: str = "n_r
     """
     lines = stored(repeated_lines(docs, window), "repeated-lines")
     found = fresh_name(docs, "cut")
-    cut = lines.select(F.struct("doc_id", "text_key", "repeated").alias(found))
+    # The lines to cut grow with the corpus, so they are never broadcast.
+    cut = lines.select(F.struct("doc_id", "text_key", "repeated").alias(found)).hint("merge")
     joined = docs.join(cut, docs.doc_id.eqNullSafe(cut[found].doc_id)
                        & (F.xxhash64(docs.text) == cut[found].text_key), "left")
     repeated = F.col(found).repeated
