@@ -1,11 +1,14 @@
 """Integrity audits, layouts and activity profiles against their SQL."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from threadline.plans import activity as V
 from threadline.plans import integrity as I
 from threadline.plans import layout as Y
+from threadline.schemas import COMMENT_SCHEMA
 
 from comparison import assert_same_rows, duck
 
@@ -46,6 +49,13 @@ def test_partition_folder_reads_back_by_part(spark, root, scratch_dir):
             "SELECT count(*) FROM forum_comment WHERE subreddit = ?", [name]).fetchone()[0]
 
 
+def test_partition_of_an_empty_name(spark, scratch_dir):
+    rows = [(str(i), "", "", "", name, "u", 1, 0) for i, name in enumerate(["", "", "a", "a", "b", None])]
+    spark.createDataFrame(rows, COMMENT_SCHEMA).write.parquet(os.path.join(scratch_dir, "forum_comment.parquet"))
+    got = Y.partition_by_subreddit(spark, scratch_dir, out_path=os.path.join(scratch_dir, "out"), listed=2)
+    assert [r.part for r in got.orderBy("id").collect()] == ["", "", "a", "a", Y.CATCH_ALL, Y.CATCH_ALL]
+
+
 def test_clustered_files_are_sorted_and_disjoint(spark, root, scratch_dir):
     out = f"{scratch_dir}/clustered"
     df = Y.cluster_comment_table(spark, root, out_path=out)

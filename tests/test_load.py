@@ -62,6 +62,7 @@ def test_first_copy_wins_and_rerun_inserts_nothing(spark, scratch_dir):
     again = load_dumps(spark, lines, paths, work_dir=os.path.join(scratch_dir, "w2"))
     assert again.comments.count() == 0 and again.submissions.count() == 0
     assert spark.read.parquet(paths.comment).where(F.col("id") == "hot").count() == 1
+    assert spark.read.parquet(paths.rejects).count() == 1
 
 
 def test_budget_edges(spark, scratch_dir):

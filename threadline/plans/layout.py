@@ -40,14 +40,18 @@ def partition_by_subreddit(spark: SparkSession, root: str, out_path: str | None
     community and one shared catch-all folder for the rest.
 
     The number of folders is fixed (``listed + 1``), so each task writes at
-    most that many files and no shuffle is needed.
+    most that many files and no shuffle is needed.  Folder values carry a
+    leading ``=``, as an empty one would be read back as NULL; filters on
+    ``part`` still skip folders.
     """
     path = out_path or scratch_path(spark, "by-subreddit")
     names = busiest_subreddits(tables.comments(spark, root), listed)
     with_partition_value(tables.comments(spark, root), names) \
-        .write.mode("errorifexists").partitionBy("part").parquet(path)
-    schema = T.StructType(COMMENT_SCHEMA.fields + [T.StructField("part", T.StringType())])
-    return spark.read.schema(schema).parquet(path)
+        .select(*COMMENT_COLUMNS, F.concat(F.lit("="), "part").alias("folder")) \
+        .write.mode("errorifexists").partitionBy("folder").parquet(path)
+    schema = T.StructType(COMMENT_SCHEMA.fields + [T.StructField("folder", T.StringType())])
+    return spark.read.schema(schema).parquet(path) \
+        .select(*COMMENT_COLUMNS, F.expr("substring(folder, 2)").alias("part"))
 
 
 def cluster_table(df: DataFrame, keys: list[str], path: str, tiebreak: str | None = "id",
