@@ -150,7 +150,8 @@ def unknown_key_report(spark: SparkSession, root: str) -> DataFrame:
     """Per file, the ignored top-level keys and how many lines carry each."""
     parsed = _parsed(spark, root).where(
         F.col("reason").isNull() | (F.col("reason") != "malformed"))
-    keys = parsed.select("file", "kind", F.explode(F.json_object_keys("value")).alias("key"))
+    keys = parsed.select("file", "kind",
+                         F.explode(F.array_distinct(F.json_object_keys("value"))).alias("key"))
     known = (F.when(F.col("kind") == D.COMMENT, F.col("key").isin(*KNOWN_KEYS[D.COMMENT]))
              .otherwise(F.col("key").isin(*KNOWN_KEYS[D.SUBMISSION])))
     return keys.where(~known).groupBy("file", "key").agg(F.count("*").alias("lines"))

@@ -1,9 +1,9 @@
 """Dump lines -> routed, validated and cleaned records.
 
 A dump line is one row ``(file, line, value)``.  Every step here is a narrow
-projection, so parsing never shuffles: the line is decoded once into a
-VARIANT, each record field is checked for its JSON type, and the reject
-reason and the cleaned columns are computed from the same decoded value.
+projection, so parsing never shuffles: the line is decoded once into a struct
+with a VARIANT for each record field, and the reject reason and the cleaned
+columns are computed from those values.
 
 Acceptance rules (checked in this order; the first failing one is the
 reject reason):
@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadline.functions.cleaning import epoch_seconds, strip_nul, strip_type_prefix
-from threadline.session import spread
 from threadline.schemas import COMMENT_COLUMNS, COMMENT_FIELDS, SUBMISSION_COLUMNS, SUBMISSION_FIELDS
 
 COMMENT = "comment"
@@ -37,6 +36,9 @@ REJECT_REASONS = ("malformed", "wrong_type", "bad_epoch", "empty_id")
 # dialect) over a ``dump_lines`` view; tests check the Spark parser with it.
 PARSED_DUMP_LINES_SQL = Path(__file__).with_name("parsed_dump_lines.sql").read_text()
 
+# Where the decoder leaves a line that it cannot read.
+UNREADABLE = "unreadable"
+
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_TYPES = ("FLOAT", "DOUBLE")
 
@@ -73,7 +75,7 @@ _SIMPLE_OBJECT_SHAPE = r"^\{(?:\{\}|\[(?:\{\}|\[\])*\])*\}$"
 def _single_object(value: Column, decoded: Column) -> Column:
     """True when ``value`` holds exactly one JSON object and nothing else.
 
-    ``try_parse_json`` accepts text after the first value, so the line is
+    The JSON decoder accepts text after the first value, so the line is
     checked again: escapes and string literals are blanked out, leaving
     only the structural brackets, and the object must close exactly once,
     at the end of the line.
@@ -93,7 +95,7 @@ def _single_object(value: Column, decoded: Column) -> Column:
     )
     closes_once = F.when(brackets.rlike(_SIMPLE_OBJECT_SHAPE), F.lit(True)).otherwise(
         brackets.startswith("{") & (scan["depth"] == 0) & (scan["closed"] == 1))
-    return (decoded.isNotNull()
+    return (decoded[UNREADABLE].isNull()
             & value.rlike(r"^\s*\{")
             & no_strings.rlike(r"\}\s*$")
             & closes_once)
@@ -101,7 +103,12 @@ def _single_object(value: Column, decoded: Column) -> Column:
 
 def _json_type(decoded: Column, field: str) -> Column:
     """JSON type name of a top-level field; NULL when the key is absent."""
-    return F.schema_of_variant(F.try_variant_get(decoded, f"$.{field}", "variant"))
+    return F.schema_of_variant(decoded[field])
+
+
+def field_value(decoded: Column, field: str, type_name: str) -> Column:
+    """A top-level field as the given type; NULL when it is absent or differs."""
+    return F.try_variant_get(decoded[field], "$", type_name)
 
 
 def _is_numeric_type(t: Column) -> Column:
@@ -126,7 +133,7 @@ def _type_ok(t: Column, cls: str) -> Column:
 
 
 def _epoch_text(decoded: Column, field: str) -> Column:
-    return F.try_variant_get(decoded, f"$.{field}", "string")
+    return field_value(decoded, field, "string")
 
 
 def _epoch_ok(decoded: Column, t: Column, field: str) -> Column:
@@ -143,55 +150,52 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
-def _field_classes() -> dict[str, tuple[str, set[str]]]:
-    """Field -> (value class, kinds carrying it)."""
-    out: dict[str, tuple[str, set[str]]] = {}
-    for kind, fields in ((COMMENT, COMMENT_FIELDS), (SUBMISSION, SUBMISSION_FIELDS)):
-        for name, cls in fields:
-            prev = out.get(name)
-            if prev and prev[0] != cls:
-                raise ValueError(f"field {name} has two classes")
-            out[name] = (cls, (prev[1] if prev else set()) | {kind})
-    return out
+def _decoded(value: Column) -> Column:
+    """The record fields of a JSON object, each as a VARIANT, and the line
+    itself in ``UNREADABLE`` if it is no JSON object."""
+    names = dict.fromkeys(name for name, _ in COMMENT_FIELDS + SUBMISSION_FIELDS)
+    schema = ", ".join([*(f"{name} variant" for name in names), f"{UNREADABLE} string"])
+    return F.from_json(value, schema, {
+        "columnNameOfCorruptRecord": UNREADABLE, "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false"})
+
+
+def _fields_ok(doc: Column, fields: list[tuple[str, str]], epochs: bool) -> Column:
+    """Whether the epoch fields, or all others, hold what their class accepts."""
+    return _all([_epoch_ok(doc, _json_type(doc, name), name) if epochs
+                 else _type_ok(_json_type(doc, name), cls)
+                 for name, cls in fields if (cls == "epoch") == epochs])
 
 
 def parse_dump_lines(lines: DataFrame) -> DataFrame:
     """Decode and validate non-blank dump lines of both kinds in one pass.
 
     Returns ``file, line, kind, value, reason, doc`` where ``reason`` is
-    NULL for accepted lines and ``doc`` is the decoded VARIANT that the
+    NULL for accepted lines and ``doc`` holds the decoded fields that the
     cleaning projections read.  Blank lines are dropped here.
     """
-    kind = kind_of(F.col("file"))
     # An object may name a key twice; the last value counts.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The line is decoded inside a one-element explode: a generator output is
     # computed once per row, and filters on the reason (which reads the
     # decoded value dozens of times) cannot be pushed below it, where they
     # would re-decode the line at every reference.
-    routed = (spread(lines).where(~is_blank(F.col("value")))
-              .select("file", "line", kind.alias("kind"), "value",
-                      F.explode(F.array(F.try_parse_json("value"))).alias("doc")))
+    routed = (lines.where(~is_blank(F.col("value")))
+              .select("file", "line", kind_of(F.col("file")).alias("kind"), "value",
+                      F.explode(F.array(_decoded(F.col("value")))).alias("doc")))
     doc = F.col("doc")
-    k = F.col("kind")
-    type_checks, epoch_checks = [], []
-    for name, (cls, kinds) in _field_classes().items():
-        t = _json_type(doc, name)
-        applies = F.lit(True) if len(kinds) == 2 else (k == next(iter(kinds)))
-        if cls == "epoch":
-            epoch_checks.append(~applies | _epoch_ok(doc, t, name))
-        else:
-            type_checks.append(~applies | _type_ok(t, cls))
-    clean_id = F.coalesce(strip_nul(F.try_variant_get(doc, "$.id", "string")), F.lit(""))
+    by_kind = lambda epochs: F.when(
+        F.col("kind") == COMMENT, _fields_ok(doc, COMMENT_FIELDS, epochs)) \
+        .otherwise(_fields_ok(doc, SUBMISSION_FIELDS, epochs))
     reason = (F.when(~_single_object(F.col("value"), doc), F.lit("malformed"))
-              .when(~_all(type_checks), F.lit("wrong_type"))
-              .when(~_all(epoch_checks), F.lit("bad_epoch"))
-              .when(clean_id == "", F.lit("empty_id")))
+              .when(~by_kind(False), F.lit("wrong_type"))
+              .when(~by_kind(True), F.lit("bad_epoch"))
+              .when(cleaned_id(doc) == "", F.lit("empty_id")))
     return routed.withColumn("reason", reason)
 
 
 def _string(doc: Column, field: str) -> Column:
-    return F.coalesce(strip_nul(F.try_variant_get(doc, f"$.{field}", "string")), F.lit(""))
+    return F.coalesce(strip_nul(field_value(doc, field, "string")), F.lit(""))
 
 
 def number_or_string(doc: Column, field: str) -> Column:
@@ -199,27 +203,26 @@ def number_or_string(doc: Column, field: str) -> Column:
     integers as written, other numbers as their exact value without
     exponent or trailing fractional zeros (``1.6725e9`` -> ``1672500000``)."""
     t = _json_type(doc, field)
-    path = f"$.{field}"
     decimal_text = F.regexp_replace(
-        F.try_variant_get(doc, path, "decimal(38,9)").cast("string"), r"\.?0*$", "")
-    number = (F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(doc, path, "bigint")
+        field_value(doc, field, "decimal(38,9)").cast("string"), r"\.?0*$", "")
+    number = (F.when(t.isin(*_INTEGER_TYPES), field_value(doc, field, "bigint")
                      .cast("string"))
               .otherwise(decimal_text))
     text = F.when(_is_numeric_type(t), number).otherwise(
-        F.try_variant_get(doc, path, "string"))
+        field_value(doc, field, "string"))
     return F.coalesce(strip_nul(text), F.lit(""))
 
 
 def _int(doc: Column, field: str) -> Column:
-    return F.coalesce(F.try_variant_get(doc, f"$.{field}", "bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(field_value(doc, field, "bigint"), F.lit(0).cast("bigint"))
 
 
 def _bool(doc: Column, field: str) -> Column:
-    return F.coalesce(F.try_variant_get(doc, f"$.{field}", "boolean"), F.lit(False))
+    return F.coalesce(field_value(doc, field, "boolean"), F.lit(False))
 
 
 def _double(doc: Column, field: str) -> Column:
-    return F.coalesce(F.try_variant_get(doc, f"$.{field}", "double"), F.lit(0.0))
+    return F.coalesce(field_value(doc, field, "double"), F.lit(0.0))
 
 
 def _epoch(doc: Column, field: str) -> Column:
