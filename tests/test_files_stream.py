@@ -3,12 +3,15 @@ ends like one batch load."""
 
 import json
 import os
+from unittest.mock import MagicMock
 
+import pytest
 import zstandard
 
 from threadline.operators.export import comment_tsv_lines, write_tsv
 from threadline.operators.load import ForumTablePaths, load_dumps
 from threadline.schemas import COMMENT_SCHEMA, SUBMISSION_SCHEMA, SUBREDDIT_SCHEMA
+from threadline.session import checkpoint_dir
 from threadline.sources import dumps as D
 from threadline.sources.files import scan_dump_files
 from threadline.streaming.ingest import DumpStream, StreamOutputs
@@ -51,6 +54,30 @@ def test_zstd_windows_and_plain_give_the_same_lines(spark, scratch_dir):
         assert sorted(n for n, _ in rows) == list(range(1, len(lines) + 1))
 
 
+def test_one_plain_file_is_read_in_ranges(spark, scratch_dir):
+    # Made-up lines: empty, longer than a range, and a last one without LF.
+    lines = [f"{i} " + "é" * (i % 37) for i in range(60)] + ["", "y" * 900, "end"]
+    folder = f"{scratch_dir}/with space"
+    os.makedirs(folder)
+    with open(f"{folder}/RC_2024-01", "w", encoding="utf-8") as file:
+        file.write("\n".join(lines))
+    with open(f"{folder}/RC_2024-02", "w", encoding="utf-8"):
+        pass
+    got = scan_dump_files(spark, folder, range_bytes=400).collect()
+    assert sorted((r.file, r.line, r.value) for r in got) == \
+        [("RC_2024-01", n, value) for n, value in enumerate(lines, start=1)]
+
+
+def test_a_cluster_session_needs_a_shared_checkpoint_folder():
+    session = MagicMock()
+    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.getConf.return_value.get.return_value = None
+    session.conf.get.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_dir(session)
+
+
 def test_tsv_files_hold_the_lines(spark, scratch_dir):
     # Made-up records with characters a bulk loader cannot take raw.
     lines = [json.dumps({"id": "x1", "body": "a\tb\r\nc\\d\"e\u0000f", "link_id": "t3_p",

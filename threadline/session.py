@@ -7,6 +7,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,10 +38,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Reads ``SparkContext.getCheckpointDir()`` or ``spark.checkpoint.dir``.
-    When neither is set it falls back to ``_checkpoints`` under the
-    session's warehouse folder, which a cluster keeps on shared storage;
-    reliable checkpoints and staged tables need a place every executor can
-    reach.
+    Checkpoints and staged tables need a place that every executor can reach,
+    so a cluster must set one; a local session falls back to ``_checkpoints``
+    under its warehouse folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +49,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
@@ -59,16 +61,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder for one run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/threadline-{name}-{uuid.uuid4().hex[:12]}"
-
-
-def spread(df, minimum: int | None = None):
-    """``df`` itself when it already has at least ``minimum`` partitions
-    (default: the cluster's parallelism), else ``df`` round-robin spread
-    over that many.  CPU-heavy row work such as JSON decoding would
-    otherwise run in as many tasks as the input has splits, one for a
-    small single-file table."""
-    spark = df.sparkSession
-    want = minimum or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
