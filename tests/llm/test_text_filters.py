@@ -31,6 +31,12 @@ def test_measures(spark):
     assert got[5][5] == 9
 
 
+def test_lines_of_texts_in_one_partition(spark):
+    texts = ["b\nb", "b\nc\nb\nb", "", "c", "\nd\nd\n", "d\nd"]
+    rows = quality.with_measures(table(spark, enumerate(texts)).coalesce(1), "m").orderBy("doc_id").collect()
+    assert [(r.m.n_lines, r.m.n_dup_lines) for r in rows] == [(2, 1), (4, 2), (0, 0), (1, 0), (2, 1), (2, 1)]
+
+
 def test_cutoffs_need_evidence(spark):
     rows = [("en", 0.1 + i % 3 / 10, 1) for i in range(300)] + [("en", 1.2, 0)] * 40 + [("fr", 0.1, 1)] * 20
     holdout = spark.createDataFrame(rows, "stratum string, severity double, quality int")

@@ -107,8 +107,9 @@ class TextBlock:
         start = np.union1d(self.offsets[:-1], breaks + 1)
         start = start[start < len(self.data)]
         doc = np.searchsorted(self.offsets, start, side="right") - 1
-        ends = np.union1d(self.offsets[1:], breaks)
-        end = ends[np.searchsorted(ends, start, side="left")]
+        # A text may start where the one before ends, so its own end counts.
+        end = np.append(breaks, len(self.data))[np.searchsorted(breaks, start)]
+        end = np.minimum(end, self.offsets[doc + 1])
         full = between(~SPACE[self.data], start, end) > 0
         return start[full], end[full], doc[full]
 
