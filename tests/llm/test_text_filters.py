@@ -108,6 +108,18 @@ def test_repeated_passages(spark):
         (3, 15, 60, (1,)), (5, 25, 60, (1,)), (7, 35, 60, (1,))}
 
 
+def test_two_copies_of_a_passage_in_other_surroundings(spark):
+    texts, expected = [], set()
+    for i in range(160):
+        shared, n = prose(1000 + i, 50 + i % 16), 50 + i % 16
+        for k in (0, 1):
+            own = prose(5000 + 2 * i + k, 60)
+            texts.append((2 * i + k, " ".join([*own[:30], f"{k}before", *shared, f"{k}after", *own[30:]])))
+        expected.add((2 * i + 1, 31, n, (2 * i,)))
+    got = suffixes.repeated_passages(table(spark, texts)).collect()
+    assert {(r.doc_id, r.start_word, r.n_words, tuple(r.first_doc_ids)) for r in got} == expected
+
+
 def test_leaks(spark):
     """Made-up questions; the documents change their numbers and names."""
     asked = "a train left with Alice at 5 km from here and then Alice walked 7 km back to the old station"

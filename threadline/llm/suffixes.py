@@ -2,9 +2,9 @@
 
 A full suffix array has an entry for every word.  This one keeps the suffixes
 that start at minimisers: among every ``SPAN`` consecutive word triples the one
-with the smallest hash.  Copies of a passage choose the same places, so one of
-the passage's first ``SPAN`` words starts a suffix whose next
-``length - SPAN + 1`` words agree in all copies.
+with the smallest hash.  Every run of ``length`` words is stood for by the
+minimiser of its own first ``SPAN`` triples.  Copies of the run choose the same
+one, whatever surrounds them, and the next ``length - SPAN + 1`` words agree.
 
 The suffixes are sorted over the whole cluster by those words, and only those
 that equal a neighbour go on.  From them the matches are extended to the left
@@ -21,33 +21,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadline.llm.stored import stored
-from threadline.llm.text_arrays import long_shingles, shingles, text_blocks, within_text
+from threadline.llm.text_arrays import Words, long_shingles, shingles, text_blocks, within_text
 from threadline.tables import read_table
 
 SPAN = 16
 TRIPLE = 3
 
 
-def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` (minimum or maximum) over each run of ``size`` values."""
-    done = 1
-    while done < size:
-        step = min(done, size - done)
-        values = pick(values[:-step], values[step:])
+def run_suffixes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of ``length`` words starts, and the place of the suffix
+    that stands for it: the smallest of its first SPAN triples, the first one
+    of equals.  It depends on the run's own words only."""
+    triples, start = shingles(words.hash, TRIPLE), np.flatnonzero(within_text(words.doc, length))
+    least, done = np.arange(len(triples)), 1
+    while done < SPAN and len(start):
+        step = min(done, SPAN - done)
+        left, right = least[:-step], least[step:]
+        least = np.where(triples[right] < triples[left], right, left)
         done += step
-    return values
-
-
-def retained(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Places of the words that start a retained suffix, in order."""
-    triples = shingles(hashes, TRIPLE)
-    if len(triples) < SPAN:
-        return np.zeros(0, int)
-    least = _sliding(triples, SPAN, np.minimum)
-    least[~within_text(doc, SPAN + TRIPLE - 1)] = 0
-    # A triple is chosen if it is the smallest of any run that it lies in.
-    edge = np.zeros(SPAN - 1, np.uint64)
-    return np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), SPAN, np.maximum) == triples)
+    return start, least[start]
 
 
 def suffix_table(docs: DataFrame, length: int) -> DataFrame:
@@ -58,10 +50,8 @@ def suffix_table(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for block in text_blocks(batch.column(1), lower=True):
                 words = block.words()
-                at = retained(words.hash, words.doc)
-                heads, whole = long_shingles(words.hash, size), within_text(words.doc, size)
-                at = at[at < len(heads)]
-                at = at[whole[at]]
+                at = np.unique(run_suffixes(words, length)[1])
+                heads = long_shingles(words.hash, size)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(heads[at].view(np.int64)),
                      batch.column(0).take(pa.array(words.doc[at] + block.first))], ["head", "doc_id"])
@@ -96,7 +86,7 @@ def equal_neighbours(suffixes: DataFrame) -> DataFrame:
 
 def passages_at(docs: DataFrame, length: int) -> DataFrame:
     """(doc_id, text_key, place, hash): each run of ``length`` words whose
-    first retained suffix has its head among the document's ``heads``."""
+    suffix has its head among the document's ``heads``."""
     docs, size = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), "heads"), length - SPAN + 1
 
     def runs(batches):
@@ -105,15 +95,12 @@ def passages_at(docs: DataFrame, length: int) -> DataFrame:
             wanted = batch.column(3).flatten().to_numpy()
             for block in text_blocks(batch.column(1), lower=True):
                 words = block.words()
-                at = retained(words.hash, words.doc)
-                whole, hashes = within_text(words.doc, length), long_shingles(words.hash, length)
-                heads = long_shingles(words.hash, size).view(np.int64)
-                at = at[at < len(heads)]
+                start, suffix = run_suffixes(words, length)
+                hashes, heads = long_shingles(words.hash, length), long_shingles(words.hash, size).view(np.int64)
                 known = wanted[offsets[block.first]:offsets[block.first + len(block)]]
-                repeated = np.isin(heads[at], known)
-                start = np.flatnonzero(whole)
-                suffix = np.searchsorted(at, start)
-                start = start[(suffix < len(at)) & np.append(repeated, False)[np.minimum(suffix, len(at))]]
+                at, repeated = np.unique(suffix), np.zeros(len(heads), bool)
+                repeated[at] = np.isin(heads[at], known)
+                start = start[repeated[suffix]]
                 doc = words.doc[start]
                 first = np.searchsorted(words.doc, doc)
                 rows = pa.array(doc + block.first)
@@ -130,7 +117,8 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     document that consist of runs of ``length`` or more words found earlier,
     and the documents in which those runs occur first (also the same one).
 
-    Words are compared without regard to the case of A-Z.  Shorter, empty and
+    ``length`` is at least SPAN + TRIPLE - 1.  Words are compared without
+    regard to the case of A-Z.  Shorter, empty and
     null texts repeat nothing; rows without an id are passed over, and rows
     with equal id and text are one document.
     """
