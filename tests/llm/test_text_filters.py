@@ -71,6 +71,14 @@ def test_line_runs(spark):
     assert {r.doc_id: r.text for r in got} == expected
 
 
+def test_runs_of_few_lines_with_many_words(spark):
+    long, half, other = " ".join(prose(1, 8)), " ".join(prose(2, 4)), " ".join(prose(3, 4))
+    texts = [f"a\n{long}\nb", f"c\n {long}\nd", f"{half}\n\n{other}\ne", f"f\n{half}\n{other}\ng", f"{half}\nh",
+             f"i\n{long}\nj\n{long}", long]
+    got = line_runs.without_repeated_lines(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], "c\nd", texts[2], "f\ng", texts[4], "i\nj", ""]
+
+
 def test_near_duplicates(spark):
     rng, texts = random.Random(3), []
     for family in range(12):

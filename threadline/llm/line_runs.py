@@ -6,7 +6,8 @@ consecutive lines the one with the smallest hash is a fingerprint.  A run of
 the same place, and only fingerprints that occur twice are looked at further.
 From each of them the match is extended up and down: every window that the
 fingerprint stands for is compared as a whole, and overlapping equal windows
-add up to the maximal repeated run.  The first occurrence, by document id and
+add up to the maximal repeated run.  Runs of fewer lines that hold ``min_words``
+or more words are compared as a whole too.  The first occurrence, by document id and
 line, stays; later ones are deleted.
 
 Blank lines are skipped when lines are compared, as are spaces around a line.
@@ -23,38 +24,47 @@ from threadline.llm.stored import fresh_name, once, stored
 from threadline.tables import read_table
 
 BLANKS = " \t\r\u000b\u000c"
+#: Words from which on a run of fewer lines than the window counts as repeated.
+MIN_WORDS = 8
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, a hash of the text, and (line number, hash) of each line that
-    is not blank."""
+    """doc_id, a hash of the text, and (line number, hash, number of words) of
+    each line that is not blank."""
     trimmed = F.transform(F.split("text", "\n"), lambda x, i: F.struct(
         i.alias("line"), F.xxhash64(F.btrim(x, F.lit(BLANKS))).alias("hash"),
-        (F.btrim(x, F.lit(BLANKS)) == "").alias("blank")))
+        F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]++")).alias("words")))
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
-                        once(F.filter(trimmed, lambda x: ~x.blank)).alias("lines"))
+                        once(F.filter(trimmed, lambda x: x.words > 0)).alias("lines"))
     return lines.select("doc_id", "text_key", once(F.struct(
-        F.col("lines.line").alias("line"), F.col("lines.hash").alias("hash"))).alias("of")) \
-        .select("doc_id", "text_key", "of.line", "of.hash")
+        F.col("lines.line").alias("line"), F.col("lines.hash").alias("hash"),
+        F.col("lines.words").alias("words"))).alias("of")) \
+        .select("doc_id", "text_key", "of.line", "of.hash", "of.words")
 
 
-def fingerprints(docs: DataFrame, window: int) -> DataFrame:
-    """(doc_id, text_key, fingerprint, windows): for each fingerprint of a
-    document the hash and the line numbers of every window it stands for."""
-    # Elements are read one by one, as slicing copies the whole array.
-    run = lambda of: ", ".join(f"{of}[i + {k}]" for k in range(window))
-    windows = F.when(F.size("hash") >= window, F.expr(f"""
-        transform(sequence(0, size(hash) - {window}), i -> struct(
-            array_min(array({run('hash')})) AS fingerprint, xxhash64({run('hash')}) AS hash,
-            array({run('line')}) AS lines))"""))
-    return _lines(docs).select("doc_id", "text_key", F.inline(windows))
+def fingerprints(docs: DataFrame, window: int, min_words: int = MIN_WORDS) -> DataFrame:
+    """(doc_id, text_key, fingerprint, hash, lines): for each fingerprint of a
+    document the hash and the line numbers of every window it stands for.  A
+    shorter run of ``min_words`` or more words is its own fingerprint."""
 
+    def runs(size: int) -> str:
+        # Elements are read one by one, as slicing copies the whole array.
+        of = lambda name, between=", ": between.join(f"{name}[i + {k}]" for k in range(size))
+        whole = size == window
+        enough = "" if whole else f" AND {of('words', ' + ')} >= {min_words}"
+        fingerprint = f"array_min(array({of('hash')}))" if whole else f"xxhash64({of('hash')})"
+        return f"""transform(filter(sequence(0, size(hash)), i -> i + {size} <= size(hash){enough}), i -> struct(
+            {fingerprint} AS fingerprint, xxhash64({of('hash')}) AS hash, array({of('line')}) AS lines))"""
 
-def repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
+    every = ", ".join(runs(size) for size in range(1, window + 1))
+    return _lines(docs).select("doc_id", "text_key", F.inline(F.expr(f"concat({every})")))
+
+
+def repeated_lines(docs: DataFrame, window: int = 3, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, text_key, repeated): the numbers, from 0, of the lines of
     each text that lie in a later occurrence of a run of ``window`` or more
-    lines."""
-    found = fingerprints(docs, window)
+    lines, or of ``min_words`` or more words."""
+    found = fingerprints(docs, window, min_words)
     twice = found.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matches = stored(found.join(twice, "fingerprint").drop("fingerprint"), "line-windows")
     place = F.struct("doc_id", "text_key", F.col("lines")[0].alias("line"))
@@ -65,15 +75,16 @@ def repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
             .groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("repeated")))
 
 
-def without_repeated_lines(docs: DataFrame, window: int = 3, removed: str = "n_removed") -> DataFrame:
+def without_repeated_lines(docs: DataFrame, window: int = 3, removed: str = "n_removed",
+                           min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later repeated line runs cut from ``text`` and the number
     of lines cut in a new column ``removed``.
 
-    A text with fewer lines than ``window``, an empty and a null text stay as
-    they are.  Rows with equal id and text are one document and get the same
+    A text with fewer lines than ``window`` and fewer words than ``min_words``,
+    an empty and a null text stay as they are.  Rows with equal id and text are one document and get the same
     result; rows without an id come first in order.
     """
-    lines = stored(repeated_lines(docs, window), "repeated-lines")
+    lines = stored(repeated_lines(docs, window, min_words), "repeated-lines")
     found = fresh_name(docs, "cut")
     # The lines to cut grow with the corpus, so they are never broadcast.
     cut = lines.select(F.struct("doc_id", "text_key", "repeated").alias(found)).hint("merge")
@@ -86,11 +97,11 @@ def without_repeated_lines(docs: DataFrame, window: int = 3, removed: str = "n_r
     return joined.select(*kept, F.coalesce(F.size(repeated), F.lit(0)).alias(removed))
 
 
-def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, window: int = 3, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated runs cut; a document left without any word is
     dropped, since earlier ones hold all that it said."""
     removed = fresh_name(docs, "removed")
-    cut = without_repeated_lines(docs, window, removed)
+    cut = without_repeated_lines(docs, window, removed, min_words)
     return cut.where((F.col(removed) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
 
 
