@@ -100,3 +100,15 @@ def test_secrets(spark):
     docs = [(1, f'so token = "{value()}" and commit {value()} now'), (2, None), (3, ""), (4, "plain words")]
     got = secret_scan.secrets(spark.createDataFrame(docs, "doc_id long, text string"), model).orderBy("word").collect()
     assert [(r.doc_id, r.word, r.secret) for r in got] == [(1, 3, True), (1, 6, False)]
+
+
+def test_several_candidates_in_one_word(spark):
+    """The keys and addresses are made up for the test."""
+    key, token = "wJalr7XUtnFEMI/K7MDENG/bPxRfi", "9f8e7d6c5b4a39281706f5e4"
+    texts = [(1, f"set AWS_SECRET_ACCESS_KEY={key}"), (2, f"https://host.com/v1/accounts/list?access_token={token}"),
+             (3, f'{{"commit":"{token}","password":"{key}","again":"{token}"}}'), (4, None)]
+    found = secret_scan.findings(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id").collect()
+    assert sorted((r.doc_id, r.word, r.candidate, r.assigned) for r in found) == sorted([
+        (1, 1, key, 1.0), (2, 0, "com/v1/accounts/list", 0.0), (2, 0, token, 1.0),
+        (3, 0, token, 1.0), (3, 0, key, 1.0), (3, 0, token, 1.0)])
+    assert [r.credential_word for r in found if r.candidate == key] == [1.0, 1.0]

@@ -43,7 +43,9 @@ def findings(texts: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns, the number of the word (from 0) and the candidate,
     with its features, for every candidate in ``text``.
 
-    Null and empty texts have none; each occurrence counts.
+    Null and empty texts have none; each occurrence counts, also several in
+    one word, as in addresses and texts without spaces.  What stands before a
+    later candidate of a word is the one before it and the text between them.
     """
     words = F.split("text", r"[\x20\x09-\x0D]+")
     spots = F.expr(f"""transform(
@@ -56,8 +58,15 @@ def findings(texts: DataFrame, *keep: str) -> DataFrame:
     found = (texts.where(F.col("text").rlike(_CANDIDATE)).select(*keep, once(words).alias("words"))
              .select(*keep, F.inline(spots)))
     c, n = F.col("candidate"), F.length("candidate")
-    found = found.withColumn("candidate", F.regexp_extract("written", _CANDIDATE, 0)).where("candidate RLIKE '[0-9]'")
-    before = F.lower(F.concat_ws(" ", "beside", F.expr("substring_index(written, candidate, 1)")))
+    parts = F.struct(F.regexp_extract_all("written", F.lit(f"({_CANDIDATE})"), F.lit(1)).alias("found"),
+                     F.split("written", _CANDIDATE, -1).alias("between"))
+    found = found.select(*keep, "word", "beside", once(parts).alias("parts")).select(*keep, "word", F.inline(F.expr("""
+        transform(parts.found, (c, i) -> struct(
+            c AS candidate, concat(parts.between[i], c, parts.between[i + 1]) AS around,
+            if(i = 0, concat_ws(' ', beside, parts.between[0]),
+               concat(parts.found[greatest(i - 1, 0)], parts.between[i])) AS before))"""))) \
+        .where("candidate RLIKE '[0-9]'")
+    before = F.lower("before")
     number = lambda condition: condition.cast("double")
     return found.select(
         *keep, "word", "candidate", n.cast("double").alias("length"),
@@ -67,7 +76,7 @@ def findings(texts: DataFrame, *keep: str) -> DataFrame:
         (F.regexp_count(c, F.lit("[A-Z]")) / n).alias("capitals"),
         (F.size(F.array_distinct(F.split(c, ""))) / n).alias("variety"),
         (1 - F.length(F.regexp_replace(F.lower(c), "|".join(DICTIONARY), "")) / n).alias("dictionary"),
-        number(F.col("written").rlike(rf"[/.@\\]\w|\w[/.@\\]")).alias("in_path"),
+        number(F.col("around").rlike(rf"[/.@\\]\w|\w[/.@\\]")).alias("in_path"),
         number(before.rlike(r"[=:]\s*[\"']?$")).alias("assigned"),
         number(before.rlike(CREDENTIAL_WORDS)).alias("credential_word"),
         number(before.rlike(REFERENCE_WORDS)).alias("reference_word"))
