@@ -141,3 +141,19 @@ def test_leaks(spark):
     assert found[0].n_changed == 4
     left = decontamination.without_leaks(docs, items)
     assert sorted(r.doc_id for r in left.collect()) == [2, 3, 4, 5] and left.columns == docs.columns
+
+
+def test_leaks_with_names_and_units_of_other_lengths(spark):
+    """Made-up questions; names start sentences and differ in their number of words."""
+    apples = ("Alice has 5 apples. Alice buys 7 more apples at the shop and gives 3 to her friend. "
+              "How many are left?")
+    road = ("on the first day of the trip to the old town by the sea they rode 5 km with Alice and "
+            "on the second day of the trip they rode back by the same road along the river")
+    items = spark.createDataFrame([(1, apples), (2, road)], "item_id long, text string")
+    docs = table(spark, [
+        (1, apples.replace("Alice", "Bob")), (2, "so " + apples.replace("Alice", "Mary Ann")), (3, "As New York says " + apples),
+        (4, road.replace("5 km", "5km")), (5, road.replace("Alice", "Mary Ann")),
+        (6, road.replace("with Alice", "with my dear Alice"))])
+    found = decontamination.leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.place) for r in found) == [
+        (1, 1, 0), (2, 1, 1), (3, 1, 4), (4, 2, 0), (5, 2, 0), (6, 2, 0)]

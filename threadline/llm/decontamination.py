@@ -1,10 +1,10 @@
 """Benchmark items that occur in a corpus, also with other numbers and names.
 
-Texts are turned into templates: numbers, units after a number and names
-inside a sentence become typed placeholders, the rest is lower-cased.  Runs of
+Texts are turned into templates: numbers with their units and runs of
+capitalised words become typed placeholders, the rest is lower-cased.  Runs of
 ``WINDOW`` template words of the items are hash-joined with those of all
-documents.  Where a document has at least ``share`` of an item's windows, each
-at the same distance, the words behind the placeholders are compared: one that
+documents.  Where a document has at least ``share`` of an item's windows, at
+distances that differ by a few words at most, the words behind the placeholders are compared: one that
 the item repeats must have one counterpart throughout (a name that stands for
 two different ones is chance, not a re-parameterised question).
 
@@ -14,7 +14,7 @@ by window hash otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadline.llm.stored import once, stored
@@ -27,19 +27,32 @@ UNITS = ("mm|cm|m|km|in|ft|yd|mi|miles?|met(?:er|re)s?|mg|g|kg|lbs?|oz|ml|l|lit(
          "min|minutes?|h|hours?|days?|weeks?|months?|years?|kmh|mph|%|percent|dollars?|euros?|cents?|°[CF]")
 
 SPACE = r"[\x20\x09-\x0D]"
+#: Distances around the most frequent one that count as the same occurrence.
+DRIFT = 4
+#: Stands for the spaces between words that share a placeholder.
+JOINT = "\u0001"
+_NAME = r"\p{Lu}++\p{Ll}\p{L}*+"
+
+
+def joined(text: Column) -> Column:
+    """``text`` with runs of capitalised words, and numbers and their units,
+    each joined to one word."""
+    text = F.replace(text, F.lit(JOINT), F.lit("\u0002"))
+    text = F.regexp_replace(text, rf"((?<![\p{{L}}\p{{N}}]){_NAME}){SPACE}++(?=\p{{Lu}}++\p{{Ll}})", f"$1{JOINT}")
+    return F.regexp_replace(text, rf"([0-9]\S*+){SPACE}++(?=(?:{UNITS})(?![\p{{L}}\p{{N}}]))", f"$1{JOINT}")
 
 
 def template(text: Column) -> Column:
-    """``text`` in lower case, with placeholders for names after a word without
-    full stop, units after a number and numbers.
+    """A joined text in lower case, with placeholders for names (any run of
+    capitalised words, as names start sentences too), units and numbers.
 
-    Every placeholder stands inside the word it replaces, so that a text and
-    its template have the same number of words.
+    Every placeholder stands inside the word it replaces, so that a joined
+    text and its template have the same number of words.
     """
-    # The look-behind follows the capital letter, so that few places need it.
-    text = F.regexp_replace(text, rf"\p{{Lu}}(?<=[\p{{Ll}},;]{SPACE}{{1,9}}\p{{Lu}})\p{{Ll}}++", "<name>")
-    text = F.regexp_replace(text, rf"([0-9]\S*+{SPACE}++)(?:{UNITS})(?![\p{{L}}\p{{N}}])", "$1<unit>")
-    return F.lower(F.regexp_replace(text, r"[0-9]++(?:[.,:/][0-9]++)*+", "<number>"))
+    text = F.regexp_replace(text, rf"(?<![\p{{L}}\p{{N}}]){_NAME}(?:{JOINT}{_NAME})*+", "<name>")
+    text = F.regexp_replace(text, rf"([0-9]{JOINT}?+|{JOINT})(?:{UNITS})(?![\p{{L}}\p{{N}}])", "$1<unit>")
+    text = F.regexp_replace(text, r"[0-9]++(?:[.,:/][0-9]++)*+", "<number>")
+    return F.lower(F.replace(text, F.lit(JOINT), F.lit("")))
 
 
 def _words(text: Column) -> Column:
@@ -49,7 +62,7 @@ def _words(text: Column) -> Column:
 def _windows(texts: DataFrame, *keys: str) -> DataFrame:
     """The keys, place and hash of every run of WINDOW template words."""
     run = ", ".join(f"words[place + {k}]" for k in range(WINDOW))
-    return (texts.select(*keys, _words(template(F.col("text"))).alias("words"))
+    return (texts.select(*keys, _words(template(joined(F.col("text")))).alias("words"))
             .select(*keys, "words", F.posexplode("words").alias("place", "word"))
             .where(F.col("place") <= F.size("words") - WINDOW)
             .select(*keys, "place", F.expr(f"xxhash64({run})").alias("window")))
@@ -58,12 +71,12 @@ def _windows(texts: DataFrame, *keys: str) -> DataFrame:
 def item_windows(items: DataFrame) -> DataFrame:
     """(item_id, item_place, window, n_windows) of every telling window.
 
-    The first word is left out where others remain: whether it looks like a
-    name depends on what stands before it in a document.
+    The first word is left out where others remain: in a document it may be
+    joined to what stands before it.
     """
     plain = F.expr(f"transform(sequence(0, greatest(size(t) - {WINDOW}, 0)), i -> "
                    f"size(filter(slice(t, i + 1, {WINDOW}), w -> NOT w LIKE '%<%>%')) >= {PLAIN_WORDS})")
-    telling = (items.select("item_id", _words(template(F.col("text"))).alias("t"))
+    telling = (items.select("item_id", _words(template(joined(F.col("text")))).alias("t"))
                .where(F.size("t") >= WINDOW)
                .select("item_id", F.size("t").alias("n"), F.posexplode(plain).alias("place", "telling"))
                .where(f"telling AND (place > 0 OR n = {WINDOW})").drop("n"))
@@ -83,23 +96,43 @@ def leaks(docs: DataFrame, items: DataFrame, share: float = 0.8) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     items = items.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     wanted = stored(item_windows(items), "item-windows")
-    found = (_windows(docs, "doc_id").join(wanted, "window")
-             .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("start"))
-             .agg(F.countDistinct("item_place").alias("n"), F.max("n_windows").alias("n_windows"))
-             .where(F.col("n") >= share * F.col("n_windows")))
+    spot = F.struct((F.col("place") - F.col("item_place")).alias("start"), "item_place")
+    pairs = (_windows(docs, "doc_id").join(wanted, "window")
+             .groupBy("doc_id", "item_id").agg(F.collect_set(spot).alias("spots"), F.max("n_windows").alias("n_windows"))
+             .where(F.size(F.array_distinct("spots.item_place")) >= share * F.col("n_windows")))
+    around = Window.partitionBy("doc_id", "item_id").orderBy("start").rangeBetween(-DRIFT, DRIFT)
+    # Of the distances of one occurrence, the one with the most windows stands for it.
+    found = (pairs.select("doc_id", "item_id", "n_windows", F.inline("spots"))
+             .groupBy("doc_id", "item_id", "n_windows", "start").agg(F.collect_set("item_place").alias("places"))
+             .withColumn("near", F.collect_list(F.struct("start", "places")).over(around))
+             .withColumn("n", F.size(F.array_distinct(F.flatten("near.places"))))
+             .where(F.col("n") >= share * F.col("n_windows"))
+             .where("array_min(transform(near, x -> struct(-size(x.places) AS n, x.start AS start))).start = start")
+             .drop("places"))
     found = stored(found, "item-matches")
 
-    of = lambda df, prefix: df.select(df.columns[0], "text", _words(F.col("text")).alias(f"{prefix}_words")).select(
-        df.columns[0], f"{prefix}_words", _words(template(F.col("text"))).alias(f"{prefix}_template"))
+    of = lambda df, prefix: df.select(df.columns[0], _words(joined(F.col("text"))).alias(f"{prefix}_words"),
+                                      _words(template(joined(F.col("text")))).alias(f"{prefix}_template"))
     sides = (found.join(of(docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi"), "doc"), "doc_id")
              .join(of(items, "item"), "item_id"))
+    # A word of the item is as far from its counterpart as the nearest window found.
+    distance = lambda i: f"""array_min(transform(near, x -> struct(
+        array_min(transform(x.places, p -> greatest(p - {i}, {i} - p - {WINDOW - 1}, 0))) AS gap,
+        abs(x.start - start) AS off, x.start AS start))).start"""
     # Placeholders that both texts have at the same place, with the words behind them.
-    slots = F.expr("""filter(transform(item_template, (t, i) -> struct(
-            t AS kind, item_words[i] AS asked, get(doc_words, cast(start + i AS int)) AS given,
-            get(doc_template, cast(start + i AS int)) AS other)),
-        s -> s.kind LIKE '%<%>%' AND s.kind = s.other)""")
-    checked = sides.select(
-        "doc_id", "item_id", F.col("start").alias("place"),
+    slots = F.expr(f"""filter(transform(transform(
+            filter(transform(item_template, (t, i) -> struct(t AS kind, i AS i)), s -> s.kind LIKE '%<%>%'),
+            s -> struct(s.kind AS kind, s.i AS i, s.i + {distance('s.i')} AS at)),
+        s -> struct(s.kind AS kind, replace(item_words[s.i], '{JOINT}', '') AS asked,
+                    replace(get(doc_words, s.at), '{JOINT}', '') AS given, get(doc_template, s.at) AS other)),
+        s -> s.kind = s.other)""")
+    # Places count the words of the text as it is, without those before the item in its first joined word.
+    joints = lambda words: f"(length({words}) - length(replace({words}, '{JOINT}', '')))"
+    before = joints("array_join(slice(doc_words, 1, greatest(begin, 0)), '')")
+    place = F.expr(f"""begin + {before} + if(endswith(get(doc_words, begin), item_words[0]),
+        {joints('get(doc_words, begin)')} - {joints('item_words[0]')}, 0)""")
+    checked = sides.withColumn("begin", F.expr(distance("0"))).select(
+        "doc_id", "item_id", F.coalesce(place, F.col("begin")).alias("place"),
         F.round(F.col("n") / F.col("n_windows"), 4).alias("share"), once(slots).alias("slots"))
     consistent = F.expr("size(array_distinct(transform(slots, s -> s.asked))) = "
                         "size(array_distinct(transform(slots, s -> struct(s.asked, s.given))))")
