@@ -25,6 +25,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
+WORD = ~SPACE
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -95,8 +96,9 @@ class TextBlock:
         down = _DOWN.upto(len(self.data) + 1)
         return mix((self._sums[end] - self._sums[start]) * down[start])
 
-    def words(self) -> Words:
-        start, end = self._runs(~SPACE[self.data])
+    def words(self, inside: np.ndarray = WORD) -> Words:
+        """Maximal runs of the bytes that ``inside`` marks."""
+        start, end = self._runs(inside[self.data])
         doc = np.searchsorted(self.offsets, start, side="right") - 1
         return Words(self.hashes(start, end), doc, start, end)
 
