@@ -1,6 +1,7 @@
 """Estimates against exact counts, and search against a brute-force scan."""
 
 import math
+from collections import Counter
 
 import regex
 
@@ -82,6 +83,9 @@ def test_vectors_and_postings_match_brute_force(spark, root, scratch_dir):
     assert postings == {(k, i) for i, v in want.items() if v for k in v}
     hits = {r.id for r in Q.search_text(spark, root, "Licensed").collect()}
     assert hits == {i for i, v in want.items() if v and "licens" in v}
+    for term in ("Licensed", "reads", "the", "two words", "", "qqqq"):
+        found = {r.id for r in Q.search_stored_index(spark, root, term, index=f"{scratch_dir}/p").collect()}
+        assert found == {r.id for r in Q.search_text(spark, root, term).collect()}
     assert Q.search_text(spark, root, "the").count() == 0
     assert Q.search_text(spark, root, "two words").count() == 0
 
@@ -95,6 +99,40 @@ def test_the_cats_are_running(spark):
     assert got["e"] is None and got["f"] == []
 
 
+def test_long_texts_keep_capped_positions(spark):
+    from threadline.operators.search import text_vectors
+    text = "the " + "run " * 300 + "x " * 20000 + "run ran"
+    got = text_vectors(spark.createDataFrame([("a", text)], "id string, text string")).first().tsv
+    assert {e.lexeme: list(e.positions) for e in got} == {
+        "ran": [16383], "run": list(range(2, 258)), "x": list(range(302, 558))}
+
+
+def test_index_lookup_reads_one_folder(spark, root):
+    plan = Q.search_stored_index(spark, root)._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan" in line and "folder" in line)
+    assert "PartitionFilters: [isnotnull(folder" in scan and "(folder#" in scan and "EqualTo(lexeme,licens)" in scan
+
+
+def test_keywords_match_brute_force(spark, root):
+    con = duck(root)
+    rows = con.execute("SELECT subreddit, text FROM forum_comment").fetchall()
+    size, overall, inside = Counter(s for s, _ in rows), Counter(), Counter()
+    for sub, text in rows:
+        for lexeme in _vector(text) or ():
+            overall[lexeme] += 1
+            inside[sub, lexeme] += 1
+    want = {}
+    for (sub, lexeme), n in inside.items():
+        lift = n * len(rows) / (size[sub] * overall[lexeme])
+        if sub is not None and lift > 1:
+            want.setdefault(sub, []).append((-float(f"{n * math.log(lift):.9e}"), lexeme, n, overall[lexeme]))
+    got = {}
+    for r in Q.subreddit_keywords(spark, root).orderBy("subreddit", "rank").collect():
+        got.setdefault(r.subreddit, []).append((-float(f"{r.weight:.9e}"), r.lexeme, r.comments, r.all_comments))
+        assert r.rank == len(got[r.subreddit])
+    assert got == {sub: sorted(found)[:10] for sub, found in want.items()}
+
+
 def test_monthly_estimates_within_bounds(spark, root):
     con = duck(root)
     exact = dict(con.execute(

@@ -49,6 +49,19 @@ def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Data
     return ranked.withColumn(rank_col, rank).drop("_pid", "_mid", "_offset")
 
 
+def best_of_each(df: DataFrame, group: str, value: str, tie: str, k: int,
+                 rank_col: str = "rank") -> DataFrame:
+    """The ``k`` rows with the greatest positive ``value`` in each group.
+
+    Values are compared to 11 digits, so equal ones that were computed in
+    another way are ties, which go by ``tie``.  Every task keeps its own best
+    rows before they shuffle.
+    """
+    unit = F.pow(F.lit(10.0), F.floor(F.log10(value)) - 10)
+    order = Window.partitionBy(group).orderBy((F.round(F.col(value) / unit) * unit).desc(), F.col(tie))
+    return df.withColumn(rank_col, F.row_number().over(order)).where(F.col(rank_col) <= k)
+
+
 def count_groups(df: DataFrame, key: str) -> DataFrame:
     """``(key, n)``: rows per exact key value; NULL is one group."""
     return df.groupBy(key).agg(F.count("*").alias("n"))
