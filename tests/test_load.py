@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from threadline.operators.load import ForumTablePaths, RejectBudgetExceeded, load_dumps
+from threadline.plans.integrity import load_and_link, newly_linked
 from threadline.schemas import COMMENT_SCHEMA, SUBMISSION_SCHEMA, SUBREDDIT_SCHEMA
 from threadline.sources import dumps as D
 
@@ -65,6 +66,33 @@ def test_first_copy_wins_and_rerun_inserts_nothing(spark, scratch_dir):
     assert spark.read.parquet(paths.rejects).count() == 1
 
 
+def test_another_reject_in_the_same_place_is_kept(spark, scratch_dir):
+    paths = _tables(spark, scratch_dir)
+    for value in ('{"id": "cut', '{"id": "cut', "[1]"):
+        lines = spark.createDataFrame([("dumps/RC_2024-01", 1, value)], "file string, line long, value string")
+        load_dumps(spark, lines, paths)
+    assert sorted(r.value for r in spark.read.parquet(paths.rejects).collect()) == ["[1]", '{"id": "cut']
+
+
+def test_comments_linked_by_a_load(spark, scratch_dir):
+    paths = _tables(spark, scratch_dir)
+    comment = lambda i, post, sub: (i, "t", post, "", sub, "u", 1, 0)
+    spark.createDataFrame([comment("old1", "p1", "known"), comment("old2", "p1", "later"), comment("old3", "px", "known"),
+                           comment("old4", None, None)], COMMENT_SCHEMA).write.mode("append").parquet(paths.comment)
+    linked = os.path.join(scratch_dir, "linked")
+    spark.createDataFrame([], COMMENT_SCHEMA).write.parquet(linked)
+    record = lambda file, line, **fields: (f"dumps/{file}", line, json.dumps(fields))
+    first = [record("RS_2024-01", 1, id="p1", subreddit="known"), record("RC_2024-01", 1, id="new1", link_id="t3_p1", subreddit="known"),
+             record("RC_2024-01", 2, id="new2", link_id="t3_p2", subreddit="later")]
+    second = [record("RS_2024-02", 1, id="p2", subreddit="later"), record("RC_2024-02", 1, id="new3", link_id="t3_p2", subreddit="later")]
+    for rows, want in ((first, ["new1", "old1"]), (first, []), (second, ["new2", "new3", "old2"])):
+        found = load_and_link(spark, spark.createDataFrame(rows, "file string, line long, value string"), paths, linked)
+        assert sorted(r.id for r in found.collect()) == want
+    every = newly_linked(*(spark.read.parquet(p) for p in (paths.comment, paths.submission, paths.subreddit)) ,
+                         *(spark.read.parquet(p) for p in (paths.comment, paths.submission, paths.subreddit)))
+    assert sorted(every.collect()) == sorted(spark.read.parquet(linked).collect())
+
+
 def test_budget_edges(spark, scratch_dir):
     paths = _tables(spark, scratch_dir)
     lines = _lines(spark)

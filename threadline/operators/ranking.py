@@ -27,26 +27,45 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return best.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
 
 
+def _in_order(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` sorted and stored, with each row's partition (``_pid``) and its
+    place in it (``_mid``, ascending)."""
+    checkpoint_dir(df.sparkSession)
+    return (df.orderBy(*order)
+            .withColumn("_pid", F.spark_partition_id())
+            .withColumn("_mid", F.monotonically_increasing_id())
+            .checkpoint(eager=True))
+
+
+def _before_partition(rows: DataFrame, amount: Column) -> DataFrame:
+    """``(_pid, _offset)``: the amount in all partitions before each."""
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.groupBy("_pid").agg(amount.alias("_n")).select(
+        "_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+
+
 def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Every row of ``df`` with its 1-based position in ``order``.
 
     ``order`` must be a total order (add a unique key as the last column) so
     the result does not depend on partitioning.
     """
-    checkpoint_dir(df.sparkSession)
-    sorted_rows = (df.orderBy(*order)
-                   .withColumn("_pid", F.spark_partition_id())
-                   .withColumn("_mid", F.monotonically_increasing_id())
-                   .checkpoint(eager=True))
+    rows = _in_order(df, order)
     first = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    sizes = sorted_rows.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    ranked = sorted_rows.join(F.broadcast(offsets), "_pid")
-    rank = (F.coalesce(F.col("_offset"), F.lit(0)) + first + 1).cast("bigint")
-    return ranked.withColumn(rank_col, rank).drop("_pid", "_mid", "_offset")
+    ranked = rows.join(F.broadcast(_before_partition(rows, F.count("*"))), "_pid")
+    return ranked.withColumn(rank_col, (F.col("_offset") + first + 1).cast("bigint")) \
+        .drop("_pid", "_mid", "_offset")
+
+
+def running_total(df: DataFrame, value: str, total_col: str, order: list[Column]) -> DataFrame:
+    """Every row of ``df`` with the sum of ``value`` over all rows before it
+    in ``order``, a total order."""
+    rows = _in_order(df, order)
+    before = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.coalesce(F.sum(value).over(before), F.lit(0))
+    totals = rows.withColumn("_inside", inside).join(F.broadcast(_before_partition(rows, F.sum(value))), "_pid")
+    return totals.withColumn(total_col, F.col("_inside") + F.col("_offset")) \
+        .drop("_pid", "_mid", "_inside", "_offset")
 
 
 def best_of_each(df: DataFrame, group: str, value: str, tie: str, k: int,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from threadline import tables
 from threadline.functions.cleaning import utc_month
+from threadline.operators import influence
 from threadline.operators.ranking import top_k
 
 EXCLUDED_AUTHORS = ("[deleted]", "AutoModerator")
@@ -50,6 +51,11 @@ def subreddit_activity_summary(spark: SparkSession, root: str) -> DataFrame:
         F.col("subscribers").cast("bigint"))
 
 
+def author_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Every commenter's influence by the replies they draw."""
+    return influence.author_influence(tables.comments(spark, root), exclude=EXCLUDED_AUTHORS)
+
+
 def author_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     """Comments, posts, communities, total score and first/last comment time
     per author found in comments or posts."""

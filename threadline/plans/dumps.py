@@ -8,7 +8,7 @@ needs, and those are pre-aggregated per id before they shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadline import tables
@@ -81,6 +81,23 @@ def ingest_dumps_report(spark: SparkSession, root: str) -> DataFrame:
                          tables.submissions(spark, root))
 
 
+def subreddit_subscriber_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per community and month, the subscribers that the latest post of the
+    month reports, and the change since the last month with a report.
+
+    The last of equally late reports in source order counts.  Reports shrink
+    to one per task, community and month before they shuffle.
+    """
+    posts = D.submission_records_with_subreddit(_parsed(spark, root))
+    reports = posts.where((F.col("sub_subscribers") != 0) & (F.col("created_utc") != 0))
+    latest = reports.groupBy("subreddit", utc_month(F.col("created_utc")).alias("month")).agg(
+        F.max(F.struct("created_utc", "file", "line", "sub_subscribers")).alias("last"))
+    by_month = Window.partitionBy("subreddit").orderBy("month")
+    subscribers = F.col("last.sub_subscribers")
+    return latest.select("subreddit", "month", subscribers.alias("subscribers"),
+                         (subscribers - F.lag(subscribers).over(by_month)).alias("change"))
+
+
 def dump_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Ids shipped more than once per kind: copies, distinct versions and
     the first copy's position.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadline import tables
 from threadline.operators.ranking import top_k
-from threadline.operators.threads import thread_depths
+from threadline.operators.threads import reading_order, thread_depths
 
 
 def comment_thread_depth(spark: SparkSession, root: str) -> DataFrame:
@@ -15,6 +15,11 @@ def comment_thread_depth(spark: SparkSession, root: str) -> DataFrame:
     return thread_depths(tables.comments(spark, root))
 
 
+def thread_reading_order(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored discussion laid out as a reader sees it."""
+    return reading_order(tables.comments(spark, root))
+
+
 def thread_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per post: comments, top-level comments, deepest level, distinct
     commenters.  Counts are first taken per (post, author), so a megathread
