@@ -102,6 +102,14 @@ def test_secrets(spark):
     assert [(r.doc_id, r.word, r.secret) for r in got] == [(1, 3, True), (1, 6, False)]
 
 
+def test_secrets_without_rows_or_labels(spark):
+    labelled = spark.createDataFrame([("plain words", 1)], "text string, secret int")
+    docs = spark.createDataFrame([(1, "token=0123456789abcdef01")], "doc_id long, text string")
+    assert secret_scan.train(labelled.limit(0)) is None and secret_scan.train(labelled) is None
+    assert [r.secret for r in secret_scan.secrets(docs, None).collect()] == [True]
+    assert secret_scan.secrets(docs.limit(0), None).count() == 0
+
+
 def test_several_candidates_in_one_word(spark):
     """The keys and addresses are made up for the test."""
     key, token = "wJalr7XUtnFEMI/K7MDENG/bPxRfi", "9f8e7d6c5b4a39281706f5e4"

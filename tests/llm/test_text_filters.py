@@ -37,6 +37,13 @@ def test_lines_of_texts_in_one_partition(spark):
     assert [(r.m.n_lines, r.m.n_dup_lines) for r in rows] == [(2, 1), (4, 2), (0, 0), (1, 0), (2, 1), (2, 1)]
 
 
+def test_bands_keep_the_stated_miss_probability():
+    for threshold in (0.5, 0.8, 0.85, 0.95):
+        bands = near_duplicates.bands_needed(threshold, 1e-6)
+        missed = lambda n: (1 - threshold ** near_duplicates.ROWS) ** n
+        assert missed(bands) <= 1e-6 < missed(bands - 1)
+
+
 def test_cutoffs_need_evidence(spark):
     rows = [("en", 0.1 + i % 3 / 10, 1) for i in range(300)] + [("en", 1.2, 0)] * 40 + [("fr", 0.1, 1)] * 20
     holdout = spark.createDataFrame(rows, "stratum string, severity double, quality int")

@@ -22,6 +22,7 @@ pair of classes meeting in one block.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,13 +36,15 @@ from threadline.llm.stored import stored
 from threadline.llm.text_arrays import TextBlock, mix, shingles, text_blocks
 from threadline.tables import read_table
 
-BANDS, ROWS = 20, 5  # a pair at 0.85 misses every band with probability 8e-6
-HASHES = BANDS * ROWS
+ROWS = 5  # hashes of a band
 CHUNK = 1000
 
-_RANDOM = np.random.default_rng(7)
-_FACTORS = _RANDOM.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_TERMS = _RANDOM.integers(0, 1 << 32, HASHES, dtype=np.uint32)
+
+def bands_needed(threshold: float, miss: float) -> int:
+    """Bands with which a pair at the threshold shares none with a
+    probability of at most ``miss``."""
+    same = threshold ** ROWS
+    return 1 if same >= 1 else math.ceil(math.log(miss) / math.log1p(-same))
 
 
 def _shingle_sets(block: TextBlock, size: int) -> Iterator[np.ndarray]:
@@ -54,18 +57,19 @@ def _shingle_sets(block: TextBlock, size: int) -> Iterator[np.ndarray]:
         yield np.unique(runs[a:b - size + 1]) if b - a >= size else shingles(words.hash[a:b], max(b - a, 1))
 
 
-def _signatures(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _signatures(values: np.ndarray, starts: np.ndarray, hashes: int) -> np.ndarray:
     """MinHash signature of each (non-empty) set, a row each."""
     short = (values >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((len(starts), HASHES), np.uint32)
-    for k in range(HASHES):
-        out[:, k] = np.minimum.reduceat(short * _FACTORS[k] + _TERMS[k], starts)
+    random = np.random.default_rng(7).integers(0, 1 << 32, (hashes, 2), dtype=np.uint32)
+    out = np.empty((len(starts), hashes), np.uint32)
+    for k, (factor, term) in enumerate(random):
+        out[:, k] = np.minimum.reduceat(short * (factor | np.uint32(1)) + term, starts)
     return out
 
 
-def profiles(docs: DataFrame, size: int) -> DataFrame:
+def profiles(docs: DataFrame, size: int, bands: int) -> DataFrame:
     """doc_id, number of shingles, a 128-bit digest of the set, signature."""
-    docs = docs.select("doc_id", "text")
+    docs, hashes = docs.select("doc_id", "text"), bands * ROWS
 
     def profile(batches):
         for batch in batches:
@@ -74,13 +78,13 @@ def profiles(docs: DataFrame, size: int) -> DataFrame:
                 sets = list(_shingle_sets(block, size))
                 n = np.array([len(s) for s in sets])
                 digest = np.zeros((len(sets), 2), np.uint64)
-                sig = np.zeros((len(sets), HASHES), np.uint32)
+                sig = np.zeros((len(sets), hashes), np.uint32)
                 if n.any():
                     values, full = np.concatenate(sets), n > 0
                     starts = (np.cumsum(n) - n)[full]
                     digest[full, 0] = np.add.reduceat(mix(values), starts)
                     digest[full, 1] = np.add.reduceat(mix(~values), starts)
-                    sig[full] = _signatures(values, starts)
+                    sig[full] = _signatures(values, starts, hashes)
                 counts.append(n), digests.append(digest.view(np.int64)), signatures.append(sig)
             if counts:
                 digest = np.concatenate(digests)
@@ -95,15 +99,15 @@ def profiles(docs: DataFrame, size: int) -> DataFrame:
         profile, f"doc_id {kind}, n_shingles long, set_a long, set_b long, signature binary")
 
 
-def blocks(classes: DataFrame) -> DataFrame:
+def blocks(classes: DataFrame, bands: int) -> DataFrame:
     """Candidate groups: (hub, x, y, part, class_id, signature).  Classes of
     one block (hub, x, y) are to be compared, those of part x with those of
     part y."""
-    bands = classes.select("class_id", F.explode(F.expr(
-        f"transform(sequence(0, {BANDS - 1}), i -> "
+    shared = classes.select("class_id", F.explode(F.expr(
+        f"transform(sequence(0, {bands - 1}), i -> "
         f"xxhash64(i, substring(signature, {4 * ROWS} * i + 1, {4 * ROWS})))")).alias("bucket"))
-    buckets = bands.groupBy("bucket").agg(F.min("class_id").alias("hub"), F.max("class_id").alias("top"))
-    members = stored(bands.join(buckets.where("hub < top"), "bucket").select("hub", "class_id").distinct(),
+    buckets = shared.groupBy("bucket").agg(F.min("class_id").alias("hub"), F.max("class_id").alias("top"))
+    members = stored(shared.join(buckets.where("hub < top"), "bucket").select("hub", "class_id").distinct(),
                      "candidates")
     parts = members.groupBy("hub").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("parts"))
     dealt = (members.join(parts, "hub")
@@ -114,7 +118,7 @@ def blocks(classes: DataFrame) -> DataFrame:
     return dealt.join(classes.select("class_id", "signature"), "class_id")
 
 
-def least_matches(threshold: float, miss: float, batch: int) -> list[tuple[int, int]]:
+def least_matches(threshold: float, miss: float, hashes: int, batch: int = 4 * ROWS) -> list[tuple[int, int]]:
     """(hashes seen, matches needed to go on) after each batch.
 
     With a uniform prior, the posterior probability that a pair with m matches
@@ -122,7 +126,7 @@ def least_matches(threshold: float, miss: float, batch: int) -> list[tuple[int,
     n + 1 trials at the threshold.
     """
     need = lambda n: next(m for m in range(n + 1) if binomial_at_most(m, n + 1, threshold) >= miss)
-    return [(n, need(n)) for n in range(batch, HASHES + 1, batch)]
+    return [(n, need(n)) for n in [*range(batch, hashes, batch), hashes]]
 
 
 def surviving_pairs(part: np.ndarray, signature: np.ndarray, x: int, y: int,
@@ -169,7 +173,7 @@ def runs_of(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
 
 
 def _signature_rows(table: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(-1, HASHES)
+    return np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(len(table), -1)
 
 
 def _in_blocks(rows: DataFrame) -> DataFrame:
@@ -255,14 +259,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, miss: flo
     take part but never give a component its name.  An empty table gives no
     rows.
     """
-    profile = stored(profiles(docs, size), "shingle-profiles")
+    bands = bands_needed(percent / 100, miss)
+    profile = stored(profiles(docs, size, bands), "shingle-profiles")
     key = ["set_a", "set_b", "n_shingles"]
     classes = stored(profile.where("n_shingles > 0").groupBy(*key)
                      .agg(F.min("doc_id").alias("class_id"), F.first("signature").alias("signature")),
                      "shingle-classes")
     named = classes.where("class_id IS NOT NULL")
-    steps = least_matches(percent / 100, miss, ROWS * 4)
-    left = stored(survivors(blocks(named), steps), "surviving-candidates")
+    steps = least_matches(percent / 100, miss, bands * ROWS)
+    left = stored(survivors(blocks(named, bands), steps), "surviving-candidates")
     wanted = stored(left.select(F.col("class_id").alias("doc_id")).distinct(), "wanted-texts")
     sets = shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), size)
     groups = components(verified_links(left.join(sets, "class_id"), percent, steps))

@@ -82,21 +82,28 @@ def findings(texts: DataFrame, *keep: str) -> DataFrame:
         number(before.rlike(REFERENCE_WORDS)).alias("reference_word"))
 
 
-def train(labelled: DataFrame, max_training: int = MAX_TRAINING) -> PipelineModel:
+def train(labelled: DataFrame, max_training: int = MAX_TRAINING) -> PipelineModel | None:
     """A forest from ``labelled``: text and secret (1 if the candidates in the
     text are credentials, else 0), of which at most ``max_training`` rows,
-    chosen by a hash of the text, are used.  Needs a labelled candidate."""
+    chosen by a hash of the text, are used.  None if no text has a candidate."""
     rows = labelled.where("secret IS NOT NULL").orderBy(F.xxhash64("text"), "text").limit(max_training)
+    found = findings(rows, "secret")
+    if found.isEmpty():
+        return None
     forest = RandomForestClassifier(labelCol="secret", numTrees=30, maxDepth=8, seed=1)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]) \
-        .fit(findings(rows, "secret"))
+        .fit(found)
 
 
-def secrets(docs: DataFrame, model: PipelineModel) -> DataFrame:
+def secrets(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
     """doc_id, word, length, digest (SHA-256 of the candidate, so that reports
-    don't spread it), score and secret for every candidate of ``docs``."""
-    scored = model.transform(findings(docs, "doc_id"))
-    score = vector_to_array("probability")[1]
+    don't spread it), score and secret for every candidate of ``docs``.
+
+    An empty table gives no rows.  Without a model every candidate counts as
+    a secret."""
+    found = findings(docs, "doc_id")
+    scored = found if model is None else model.transform(found)
+    score = F.lit(1.0) if model is None else vector_to_array("probability")[1]
     return scored.select("doc_id", "word", F.col("length").cast("int").alias("length"),
                          F.sha2(F.col("candidate").cast("binary"), 256).alias("digest"),
                          F.round(score, 4).alias("score"), (score >= 0.5).alias("secret"))
