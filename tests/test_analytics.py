@@ -2,6 +2,7 @@
 
 import pytest
 
+from threadline import tables
 from threadline.plans import analytics as A
 
 from comparison import assert_same_rows
@@ -22,8 +23,6 @@ CASES = [
     (A.author_comments_by_subreddit, A.AUTHOR_COMMENTS_BY_SUBREDDIT_SQL),
     (A.author_submissions_by_subreddit, A.AUTHOR_SUBMISSIONS_BY_SUBREDDIT_SQL),
     (A.high_score_comments, A.HIGH_SCORE_COMMENTS_SQL),
-    (A.dated_comments, A.DATED_COMMENTS_SQL),
-    (A.preview_table, A.PREVIEW_TABLE_SQL),
     (A.last_comment_by_id, A.LAST_COMMENT_BY_ID_SQL),
     (A.top_comments, A.TOP_COMMENTS_SQL),
     (A.top_comments_all, A.TOP_COMMENTS_ALL_SQL),
@@ -40,13 +39,21 @@ def test_matches_sql(spark, root, query, sql):
     assert_same_rows(query(spark, root), sql, root)
 
 
+def test_previews_are_stored_rows(spark, root):
+    for query, table, n in ((A.dated_comments, tables.comments, 10), (A.preview_comments, tables.comments, 100),
+                            (A.preview_table, tables.submissions, 100)):
+        rows = query(spark, root).collect()
+        assert len({r.id for r in rows}) == n
+        assert set(rows) <= set(table(spark, root).select(*rows[0].__fields__).collect())
+        assert query is not A.dated_comments or all(r.created_utc for r in rows)
+
+
 def test_empty_match_still_one_row(spark, root):
     df = A.subreddit_comment_count(spark, root, subreddit="no such community")
     assert [r.n for r in df.collect()] == [0]
 
 
 def test_rank_independent_of_partitions(spark, root):
-    from threadline import tables
     from threadline.operators.ranking import rank_all
     from pyspark.sql import functions as F
     c = tables.comments(spark, root)

@@ -21,6 +21,8 @@ CASES = [
     (P.late_records_report, P.LATE_RECORDS_REPORT_SQL),
     (P.unknown_key_report, P.UNKNOWN_KEY_REPORT_SQL),
     (P.score_drift_report, P.SCORE_DRIFT_REPORT_SQL),
+    (P.subreddit_subscriber_history, P.SUBREDDIT_SUBSCRIBER_HISTORY_SQL),
+    (P.subreddit_growth_by_month, P.SUBREDDIT_GROWTH_BY_MONTH_SQL),
 ]
 
 

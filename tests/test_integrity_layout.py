@@ -1,6 +1,7 @@
 """Integrity audits, layouts and activity profiles against their SQL."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,29 @@ def test_matches_sql(spark, root, query, sql, name):
     assert_same_rows(query(spark, root), sql, root)
 
 
+def distribution(values, target):
+    """Frequent values and bounds of a column, by counting and sorting."""
+    known = sorted((v for v in values if v is not None), key=lambda v: v.encode() if isinstance(v, str) else v)
+    n, counts = len(known), Counter(known)
+    common = sorted((-c, str(v)) for v, c in counts.items() if c > 1 and c * target > n)
+    bounds = [str(known[max(-(-i * n // target), 1) - 1]) for i in range(target + 1)] if n else []
+    return len(values) - n, [(v, -c) for c, v in common], bounds
+
+
+def test_value_distribution(spark, root):
+    rows = duck(root).execute(f"SELECT {', '.join(COMMENT_SCHEMA.fieldNames())} FROM forum_comment").fetchall()
+    want = {c: distribution([r[k] for r in rows], 500) for k, c in enumerate(COMMENT_SCHEMA.fieldNames())}
+    got = {r.column_name: (r.nulls, [tuple(e) for e in r.common], r.bounds)
+           for r in Y.comment_value_distribution(spark, root).collect()}
+    assert got == want
+
+
+def test_value_distribution_without_values(spark):
+    df = spark.createDataFrame([(None, 3), (None, -20), (None, 3)], "a string, b long")
+    got = {r.column_name: (r.nulls, [tuple(e) for e in r.common], r.bounds) for r in Y.value_distribution(df, 4).collect()}
+    assert got == {"a": (3, [], []), "b": (0, [("3", 2)], ["-20", "-20", "3", "3", "3"])}
+
+
 def test_partition_folder_reads_back_by_part(spark, root, scratch_dir):
     out = f"{scratch_dir}/parts"
     df = Y.partition_by_subreddit(spark, root, out_path=out)

@@ -231,24 +231,13 @@ FROM forum_comment WHERE score IS NOT NULL GROUP BY 1, 2
 
 
 def dated_comments(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """Up to ``n`` comments with a known creation time (lowest ids)."""
-    c = tables.comments(spark, root)
-    return c.where(F.col("created_utc") != 0).orderBy("id").limit(n).select(*COMMENT_COLUMNS)
-
-
-DATED_COMMENTS_SQL = """
-SELECT * FROM forum_comment WHERE created_utc <> 0 ORDER BY id LIMIT 10
-"""
+    """Any ``n`` comments with a known creation time."""
+    return tables.comments(spark, root).where(F.col("created_utc") != 0).select(*COMMENT_COLUMNS).limit(n)
 
 
 def preview_table(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
-    """Up to ``n`` stored posts for a quick look (lowest ids)."""
-    return tables.submissions(spark, root).orderBy("id").limit(n).select(*SUBMISSION_COLUMNS)
-
-
-PREVIEW_TABLE_SQL = """
-SELECT * FROM forum_submission ORDER BY id LIMIT 100
-"""
+    """Any ``n`` stored posts for a quick look."""
+    return tables.submissions(spark, root).select(*SUBMISSION_COLUMNS).limit(n)
 
 
 def preview_comments(spark: SparkSession, root: str, n: int = 100) -> DataFrame:

@@ -378,6 +378,51 @@ def subreddit_ranking_after_load(spark: SparkSession, root: str, k: int = 1000)
         .select("rank", "subreddit", "n")
 
 
+SUBREDDIT_SUBSCRIBER_HISTORY_SQL = _PARSED + """
+, reports AS (
+    SELECT subreddit, strftime(make_timestamp(created_utc * 1000000), '%Y-%m') AS month,
+           subreddit_subscribers AS subscribers,
+           row_number() OVER (PARTITION BY subreddit, strftime(make_timestamp(created_utc * 1000000), '%Y-%m')
+                              ORDER BY created_utc DESC, file DESC, line DESC) AS rn
+    FROM parsed
+    WHERE reason IS NULL AND kind = 'submission' AND subreddit_subscribers <> 0 AND created_utc <> 0)
+SELECT subreddit, month, subscribers,
+       subscribers - lag(subscribers) OVER (PARTITION BY subreddit ORDER BY month) AS change
+FROM reports WHERE rn = 1
+"""
+
+
+def subreddit_growth_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the communities whose first comments fall into it, and how
+    many comments these got in that month, once the dump lines are loaded.
+
+    Comments are counted per community and month before they shuffle, so a
+    busy community is no hot key."""
+    names = tables.subreddits(spark, root).select("name").union(load_subreddits(spark, root).select("name"))
+    comments = tables.comments(spark, root).select("subreddit", "created_utc").union(
+        ingest_comment_dumps(spark, root).select("subreddit", "created_utc"))
+    monthly = (comments.where(F.col("created_utc") != 0)
+               .groupBy("subreddit", utc_month(F.col("created_utc")).alias("month")).agg(F.count("*").alias("n")))
+    first = (monthly.join(names.distinct(), F.col("subreddit") == F.col("name"), "left_semi")
+             .groupBy("subreddit").agg(F.min(F.struct("month", "n")).alias("first")))
+    return first.groupBy(F.col("first.month").alias("month")).agg(
+        F.count("*").alias("new_subreddits"), F.sum("first.n").alias("first_month_comments"))
+
+
+SUBREDDIT_GROWTH_BY_MONTH_SQL = f"""
+WITH names AS (
+    SELECT name FROM forum_subreddit UNION SELECT name FROM ({LOAD_SUBREDDITS_SQL})),
+comments AS (
+    SELECT subreddit, created_utc FROM forum_comment
+    UNION ALL SELECT subreddit, created_utc FROM ({INGEST_COMMENT_DUMPS_SQL})),
+monthly AS (
+    SELECT subreddit, strftime(make_timestamp(created_utc * 1000000), '%Y-%m') AS month, count(*) AS n
+    FROM comments WHERE created_utc <> 0 AND subreddit IN (SELECT name FROM names) GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY month) AS rn FROM monthly)
+SELECT month, count(*) AS new_subreddits, sum(n)::BIGINT AS first_month_comments
+FROM ranked WHERE rn = 1 GROUP BY month
+"""
+
 EXPORT_COMMENTS_TSV_SQL = _PARSED + """
 SELECT file, line, concat_ws(chr(9),
     translate(id, chr(10) || chr(13) || chr(9) || '\\' || '"' || chr(0), '    '),

@@ -5,16 +5,17 @@ column profiles and table management.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadline import tables
-from threadline.operators.ranking import count_groups, top_k
+from threadline.operators.ranking import count_groups, running_total, top_k
 from threadline.schemas import (COMMENT_COLUMNS, COMMENT_SCHEMA, SUBMISSION_SCHEMA,
                                 SUBREDDIT_SCHEMA)
-from threadline.session import scratch_path
+from threadline.session import scratch_path, written
 
 CATCH_ALL = "__other__"
 
@@ -112,6 +113,52 @@ def profile_table(spark: SparkSession, root: str) -> DataFrame:
     return profile(tables.submissions(spark, root))
 
 
+def value_distribution(df: DataFrame, target: int = 500) -> DataFrame:
+    """``(column_name, nulls, common, bounds)`` for every column.
+
+    ``common`` holds the values on more than one in ``target`` of the non-null
+    rows, with their rows; ``bounds`` the ``target + 1`` values that cut them
+    into ranges of equal height.  Both are exact.
+
+    Each column is scanned on its own and reduced to its distinct values
+    before anything shuffles, so no row is multiplied by the columns.  Counts
+    are added up over one sort of all values.
+    """
+    present = df.agg(F.count("*").alias("_rows"), *(F.count(c).alias(c) for c in df.columns))
+    sizes = written(present.select(F.inline(F.array(*(
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("filled"), (F.col("_rows") - F.col(c)).alias("nulls"))
+        for c in df.columns)))), "column-sizes")
+    whole = {c for c, kind in df.dtypes if kind == "bigint"}
+    counts = [df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count("*").alias("n")).select(
+        F.lit(c).alias("column_name"), (F.col(c) if c in whole else F.lit(None)).cast("bigint").alias("number"),
+        F.col(c).cast("string").alias("value"), "n") for c in df.columns]
+    ordered = running_total(reduce(DataFrame.unionAll, counts), "n", "before",
+                            [F.col("column_name"), F.col("number"), F.col("value")])
+    ordered = written(ordered, "column-values")
+    starts = ordered.groupBy("column_name").agg(F.min("before").alias("start"))
+    placed = ordered.join(F.broadcast(sizes.join(starts, "column_name")), "column_name") \
+        .withColumn("before", F.col("before") - F.col("start"))
+
+    common = (placed.where((F.col("n") * target > F.col("filled")) & (F.col("n") > 1)).groupBy("column_name")
+              .agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("less"), "value", "n"))).alias("common")))
+    first = F.when(F.col("before") == 0, F.lit(0)).otherwise(F.expr(f"before * {target} div filled + 1"))
+    last = F.expr(f"(before + n) * {target} div filled")
+    cuts = (placed.select("column_name", "value", first.alias("first"), last.alias("last")).where("first <= last")
+            .select("column_name", F.explode(F.sequence("first", "last")).alias("i"), "value")
+            .groupBy("column_name").agg(F.sort_array(F.collect_list(F.struct("i", "value"))).alias("bounds")))
+    pair = lambda e: F.struct(e["value"].alias("value"), e["n"].alias("n"))
+    none = lambda kind: F.array().cast(kind)
+    return sizes.join(common, "column_name", "left").join(cuts, "column_name", "left").select(
+        "column_name", "nulls",
+        F.coalesce(F.transform("common", pair), none("array<struct<value:string,n:bigint>>")).alias("common"),
+        F.coalesce(F.col("bounds.value"), none("array<string>")).alias("bounds"))
+
+
+def comment_value_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent values and ranges of equal height of every comment column."""
+    return value_distribution(tables.comments(spark, root).select(*COMMENT_SCHEMA.fieldNames()))
+
+
 _SCHEMAS = {"comment": COMMENT_SCHEMA, "submission": SUBMISSION_SCHEMA,
             "subreddit": SUBREDDIT_SCHEMA}
 

@@ -35,4 +35,12 @@ def subreddits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dump_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, DUMP_LINES)
+    """The dump lines, in at least one partition per core.
+
+    Decoding a line costs far more than moving it, so a table whose few row
+    groups would leave cores idle is spread first.  Larger tables are read
+    as they are, without a shuffle.
+    """
+    lines = read_table(spark, root, DUMP_LINES)
+    cores = spark.sparkContext.defaultParallelism
+    return lines if lines.rdd.getNumPartitions() >= cores else lines.repartition(cores)
