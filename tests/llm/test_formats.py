@@ -1,8 +1,10 @@
 """Tokens, chats, archives, toxicity and secrets over made-up texts."""
 
 import gzip
+import hashlib
 import os
 import random
+from collections import Counter
 
 import sentencepiece
 from pyspark.sql import functions as F
@@ -62,6 +64,15 @@ def test_archives_read_back(spark, scratch_dir):
     assert rows[0].payload_digest == rows[1].payload_digest
 
 
+def test_large_pages_get_files_of_their_own(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(warc, "LARGE", 100)
+    pages = spark.createDataFrame([(i, None, "x" * (i * 30)) for i in range(8)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), f"{scratch_dir}/w")
+    rows = warc.read_archives(spark, f"{scratch_dir}/w").collect()
+    files = Counter(r.file for r in rows if r.payload_bytes > 100)
+    assert len(rows) == 8 and len(files) == 4 and set(files.values()) == {1}
+
+
 def test_salvage_of_damaged_archives():
     """Records corrupted for this test."""
     record = lambda text: (f"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: {len(text)}\r\n\r\n{text}\r\n\r\n").encode()
@@ -78,6 +89,31 @@ def test_salvage_of_damaged_archives():
     assert list(warc.salvage(b"")) == []
 
 
+def test_salvage_inside_gzip_members():
+    """Records corrupted for this test."""
+    def record(text, stated=None):
+        digest = hashlib.sha1((stated or text).encode()).hexdigest()
+        return (f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
+                f"Content-Length: {len(text)}\r\n\r\n{text}\r\n\r\n").encode()
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abcdefgh", k=30_000)) for _ in range(9)]
+    kept = lambda data: [f[3].decode() for f in warc.salvage(data) if f[2]]
+    gaps = lambda data: [f[:2] for f in warc.salvage(data) if f[2] is None]
+    whole = gzip.compress(b"".join(map(record, texts)))
+    after = gzip.compress(record("after"))
+    assert kept(whole + after) == [*texts, "after"] and gaps(whole + after) == []
+    bad = gzip.compress(record(texts[0]) + record("lost", "other") + record(texts[1]))
+    assert kept(bad + after) == [*texts[:2], "after"] and gaps(bad + after) == [(0, len(bad))]
+    cut = whole[:len(whole) // 2]
+    assert kept(cut) == texts[:4] and gaps(cut) == [(0, len(cut))]
+    assert kept(cut + after)[-1] == "after" and set(kept(cut + after)) <= {*texts, "after"}
+    hurt = bytearray(whole)
+    hurt[len(whole) // 2] ^= 255
+    assert texts[:4] == kept(bytes(hurt) + after)[:4] and set(kept(bytes(hurt) + after)) <= {*texts, "after"}
+    many = after * 20_000  # pieces are of bounded size, so time grows with the file
+    assert len(kept(many)) == 20_000
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(1)
     def text(toxic):

@@ -23,9 +23,13 @@ from pyspark.sql import functions as F
 
 from threadline.llm.stored import stored
 
+#: Compressed bytes unpacked at a time.
+PIECE = 1 << 16
+CUT_OFF = "member without end"
 #: Shorter payloads are stored again instead of referred to.
 SHARED_BYTES = 1000
-RECORDS_PER_FILE = 2000
+#: Files hold so many pages of up to ``LARGE`` bytes, so a gigabyte at most, or one larger page.
+RECORDS_PER_FILE, LARGE = 2000, 500_000
 PAGE_URN = "urn:x-page:"
 
 _MARK = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
@@ -61,15 +65,17 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(again, "revisit").otherwise("response")),
         line("WARC-Record-ID", urn(F.coalesce(F.col("page_id").cast("string"), F.lit("")))),
         line("WARC-Target-URI", F.translate("url", "\r\n", "  ")),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1(F.col("html").cast("binary")))),
         line("WARC-Profile", F.when(again, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         line("WARC-Refers-To", urn(F.col("refers_to"))),
         F.lit("Content-Type: application/http;msgtype=response\r\n"),
         line("Content-Length", F.octet_length(block)), F.lit("\r\n"), block)
     # Two line breaks end a record, so Spark's text writer can write the files.
-    (rows.select(record.alias("value")).write.option("lineSep", "\r\n\r\n")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+    large = F.octet_length("html") > LARGE
+    for part, most, mode in ((rows.where(~large), RECORDS_PER_FILE, "errorifexists"), (rows.where(large), 1, "append")):
+        (part.select(record.alias("value")).write.mode(mode).option("lineSep", "\r\n\r\n")
+         .option("maxRecordsPerFile", most).text(folder))
 
 
 def _digest_fits(stated: str, payload: bytes) -> bool:
@@ -81,10 +87,11 @@ def _digest_fits(stated: str, payload: bytes) -> bool:
         or value.upper() == base64.b32encode(digest.digest()).decode()
 
 
-def parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
+def parse_record(data: bytes, at: int, proven: bool = False) -> tuple[dict[str, str], bytes, int]:
     """Headers (lower-case names), payload and end of the record at ``at``.
 
-    Raises ValueError if any check fails.  The payload is what follows the
+    Raises ValueError if any check fails, with ``proven`` also if the record
+    states no digest that its payload can be checked by.  The payload is what follows the
     HTTP header, or the whole block if there is none.
     """
     if not _VERSION.match(data, at):
@@ -106,48 +113,87 @@ def parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
         headers["http-content-length"] = length[1].decode() if length else str(len(payload))
     else:
         payload = block
-    if headers.get("warc-type") != "revisit" and not _digest_fits(headers.get("warc-payload-digest", ""), payload):
+    revisit = headers.get("warc-type") == "revisit"
+    if proven and (revisit or not headers.get("warc-payload-digest", "").lower().startswith("sha1:")):
+        raise ValueError("record without a digest in a damaged member")
+    if not revisit and not _digest_fits(headers.get("warc-payload-digest", ""), payload):
         raise ValueError("payload of another digest")
     return headers, payload, stop + 4
 
 
-def _member(data: bytes, at: int) -> tuple[list[tuple[int, dict, bytes]], int]:
-    """The records of the gzip member, or the one plain record, at ``at``."""
+def _inflate(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """What the gzip member at ``at`` unpacks to, where it ends, and the reason
+    if it is damaged; then all that precedes the damage is unpacked."""
+    unpack, plain, fed = zlib.decompressobj(31), [], at
+    while fed < len(data) and not unpack.eof:
+        before, piece = unpack.copy(), data[fed:fed + PIECE]
+        try:
+            plain.append(unpack.decompress(piece))
+        except zlib.error as e:
+            try:
+                for k in range(len(piece)):
+                    plain.append(before.decompress(piece[k:k + 1]))
+            except zlib.error:
+                pass
+            return b"".join(plain), fed, str(e)
+        fed += len(piece)
+    return b"".join(plain), fed - len(unpack.unused_data), None if unpack.eof else CUT_OFF
+
+
+def _next_mark(data: bytes, at: int) -> int:
+    mark = _MARK.search(data, at + 1)
+    return mark.start() if mark else len(data)
+
+
+def _member(data: bytes, at: int) -> tuple[list[tuple[dict, bytes]], int, str | None]:
+    """The valid records of the gzip member, or the one plain record, at ``at``,
+    where to go on, and the first reason if anything was lost.
+
+    What a damaged member unpacks to may be wrong, so there a record counts
+    only if its digest proves it.  A member that was cut off is right so far.
+    """
     if data[at:at + 2] != b"\x1f\x8b":
         headers, payload, end = parse_record(data, at)
-        return [(at, headers, payload)], end
-    unpack = zlib.decompressobj(31)
-    try:
-        plain = unpack.decompress(memoryview(data)[at:])
-    except zlib.error as e:
-        raise ValueError(str(e)) from e
-    if not unpack.eof:
-        raise ValueError("member without end")
+        return [(headers, payload)], end, None
+    plain, end, reason = _inflate(data, at)
+    damaged = reason not in (None, CUT_OFF)
+    if reason:
+        end = _next_mark(data, at)
     records, inner = [], 0
     while inner < len(plain):
-        headers, payload, inner = parse_record(plain, inner)
-        records.append((at, headers, payload))
-    return records, len(data) - len(unpack.unused_data)
+        try:
+            headers, payload, inner = parse_record(plain, inner, proven=damaged)
+            records.append((headers, payload))
+        except ValueError as e:
+            reason = reason or str(e)
+            mark = _VERSION.search(plain, inner + 1)
+            inner = mark.start() if mark else len(plain)
+    if reason and not records:
+        raise ValueError(reason)
+    return records, end, reason
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes | str]]:
     """(offset, length, headers, payload) of every valid record in order, and
-    (offset, length, None, reason) of every gap between them."""
+    (offset, length, None, reason) of every gap between them.
+
+    Records of one gzip member share its offset and length.  If only some of
+    them are valid, the member follows them as a gap too.
+    """
     at, gap, reason = 0, None, ""
     while at < len(data):
         try:
-            records, end = _member(data, at)
+            records, end, lost = _member(data, at)
         except ValueError as e:
             if gap is None:
                 gap, reason = at, str(e)
-            mark = _MARK.search(data, at + 1)
-            at = mark.start() if mark else len(data)
+            at = _next_mark(data, at)
             continue
         if gap is not None:
             yield gap, at - gap, None, reason
-            gap = None
-        for offset, headers, payload in records:
-            yield offset, end - at, headers, payload
+        for headers, payload in records:
+            yield at, end - at, headers, payload
+        gap, reason = (at, lost) if lost else (None, "")
         at = end
     if gap is not None:
         yield gap, len(data) - gap, None, reason
