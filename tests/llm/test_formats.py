@@ -35,6 +35,14 @@ def test_longest_key_of_a_character_map():
     assert compiled.longest(b"xA", 1) == (1, b"bc") and compiled.longest(b"xA", 0) is None
 
 
+def test_nothing_is_left_of_white_space():
+    normalize = pieces.Normalizer.__new__(pieces.Normalizer)
+    normalize.map, normalize.prefix, normalize.squeeze = pieces.CharacterMap(b""), True, True
+    normalize.space = pieces.SPACE_SYMBOL
+    for text, length in ((b"", 0), (b"   ", 0), (b"  a ", 4)):
+        assert normalize(text)[0] == length and normalize(text)[1][-1] == len(text)
+
+
 def test_chats_read_back(spark):
     """Made-up turns full of control strings."""
     rng = random.Random(2)

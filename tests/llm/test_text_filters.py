@@ -150,6 +150,16 @@ def test_leaks(spark):
     assert sorted(r.doc_id for r in left.collect()) == [2, 3, 4, 5] and left.columns == docs.columns
 
 
+def test_equal_numbers_may_change_apart(spark):
+    """Made-up questions; a name may not change into two."""
+    asked = ("In the morning Alice puts 5 apples and then another 5 pears into the old basket by the door, "
+             "and later Alice takes some of them out again. How much fruit is left in it?")
+    items = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    apart = asked.replace("5 apples", "3 apples").replace("5 pears", "8 pears")
+    docs = table(spark, [(1, apart), (2, asked.replace("5", "9")), (3, asked.replace("Alice takes", "Bob takes"))])
+    assert sorted((r.doc_id, r.n_changed) for r in decontamination.leaks(docs, items).collect()) == [(1, 2), (2, 2)]
+
+
 def test_leaks_with_names_and_units_of_other_lengths(spark):
     """Made-up questions; names start sentences and differ in their number of words."""
     apples = ("Alice has 5 apples. Alice buys 7 more apples at the shop and gives 3 to her friend. "

@@ -4,9 +4,11 @@ Texts are turned into templates: numbers with their units and runs of
 capitalised words become typed placeholders, the rest is lower-cased.  Runs of
 ``WINDOW`` template words of the items are hash-joined with those of all
 documents.  Where a document has at least ``share`` of an item's windows, at
-distances that differ by a few words at most, the words behind the placeholders are compared: one that
-the item repeats must have one counterpart throughout (a name that stands for
-two different ones is chance, not a re-parameterised question).
+distances that differ by a few words at most, the words behind the
+placeholders are compared: a name that the item repeats must have one
+counterpart throughout (one that stands for two different ones is chance, not
+a re-parameterised question).  Equal numbers may change into different ones,
+as they often are equal by chance.
 
 Spark broadcasts the item windows if its size threshold allows and shuffles
 by window hash otherwise.
@@ -90,7 +92,8 @@ def leaks(docs: DataFrame, items: DataFrame, share: float = 0.8) -> DataFrame:
     of an item, the word at which it starts in the document, the share of its
     windows found, its placeholders and how many of them hold other words.
 
-    Null texts, and items of fewer than WINDOW words, match nothing.  Items
+    Null texts, and items without a run of WINDOW words of which PLAIN_WORDS
+    are neither names nor numbers, match nothing.  Items
     and documents are known by their ids; rows without one are passed over.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -134,8 +137,9 @@ def leaks(docs: DataFrame, items: DataFrame, share: float = 0.8) -> DataFrame:
     checked = sides.withColumn("begin", F.expr(distance("0"))).select(
         "doc_id", "item_id", F.coalesce(place, F.col("begin")).alias("place"),
         F.round(F.col("n") / F.col("n_windows"), 4).alias("share"), once(slots).alias("slots"))
-    consistent = F.expr("size(array_distinct(transform(slots, s -> s.asked))) = "
-                        "size(array_distinct(transform(slots, s -> struct(s.asked, s.given))))")
+    names = "filter(slots, s -> s.kind LIKE '%<name>%')"
+    consistent = F.expr(f"size(array_distinct(transform({names}, s -> s.asked))) = "
+                        f"size(array_distinct(transform({names}, s -> struct(s.asked, s.given))))")
     return checked.where(consistent).select(
         "doc_id", "item_id", "place", "share", F.size("slots").alias("n_slots"),
         F.expr("size(filter(slots, s -> s.asked <> s.given))").alias("n_changed")).distinct()

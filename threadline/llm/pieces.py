@@ -100,8 +100,8 @@ class Normalizer:
             source = np.repeat(np.arange(len(data), dtype=np.int32), width)
         else:
             source = self._by_character(text)
-        if self.prefix and len(text):
-            source = np.concatenate([np.full(len(self.space), source[0] if len(source) else 0), source])
+        if self.prefix and len(source):  # nothing may be left of white space
+            source = np.concatenate([np.full(len(self.space), source[0]), source])
         return len(source), np.append(source, len(text)).astype(np.int32)
 
     def _by_character(self, text: bytes) -> np.ndarray:
