@@ -59,23 +59,44 @@ def test_quality_of_an_empty_table(spark):
     assert [r.doc_id for r in kept.collect()] == [1] and kept.columns[0] == "doc_id"
 
 
-def test_line_runs(spark):
-    rng = random.Random(5)
-    texts = [(i, "\n".join(rng.choice(["a", "b", " ", "c c"]) for _ in range(rng.randint(0, 12))))
-             for i in range(60)] + [(60, None), (61, "")]
-    seen, expected = set(), {}
+def without_runs(texts, window=3, min_words=8):
+    """Line runs removed by comparing every run with the first equal one."""
+    first, left = {}, {}
     for i, text in texts:
         lines = (text or "").split("\n")
         full = [k for k, x in enumerate(lines) if x.strip()]
         cut = set()
-        for at in range(len(full) - 2):
-            run = tuple(lines[k].strip() for k in full[at:at + 3])
-            if run in seen:
-                cut.update(full[at:at + 3])
-            seen.add(run)
-        expected[i] = text if text is None else "\n".join(x for k, x in enumerate(lines) if k not in cut)
+        for size in range(1, window + 1):
+            for at in range(len(full) - size + 1):
+                places = full[at:at + size]
+                run = tuple(lines[k].strip() for k in places)
+                if size < window and sum(len(x.split()) for x in run) < min_words:
+                    continue
+                doc, end = first.setdefault(run, (i, places[-1]))
+                if doc != i or places[0] > end:
+                    cut.update(places)
+        left[i] = text if text is None else "\n".join(x for k, x in enumerate(lines) if k not in cut)
+    return left
+
+
+def test_line_runs(spark):
+    rng, long = random.Random(5), " ".join(prose(1, 8))
+    pick = lambda: rng.choice(["a", "b", " ", "c c", " a b c d e", "e d c b a ", long if rng.random() < 0.2 else "d"])
+    texts = [(i, "\n".join(pick() for _ in range(rng.randint(0, 14)))) for i in range(80)] + [(80, None), (81, "")]
     got = line_runs.without_repeated_lines(table(spark, texts)).collect()
-    assert {r.doc_id: r.text for r in got} == expected
+    assert {r.doc_id: r.text for r in got} == without_runs(texts)
+    assert all(len((dict(texts)[r.doc_id] or "").split("\n")) - r.n_removed == len((r.text or "").split("\n"))
+               for r in got if r.text)
+
+
+def test_runs_that_overlap_themselves(spark):
+    texts = ["a\na\na\na", "x\ny\nx\ny\nx\ny", "p\nq\nr\np\nq\nr\np", "\n".join(["z"] * 20_000)]
+    got = line_runs.without_repeated_lines(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [*texts[:2], "p\nq\nr", "z\nz\nz"]
+
+
+def test_line_runs_of_an_empty_table(spark):
+    assert line_runs.without_repeated_lines(table(spark, [])).count() == 0
 
 
 def test_runs_of_few_lines_with_many_words(spark):

@@ -1,18 +1,21 @@
 """Removal of line runs that an earlier document, or the same one, already has.
 
-Winnowing finds them without comparing documents: of every ``window``
-consecutive lines the one with the smallest hash is a fingerprint.  A run of
-``window`` or more lines that occurs twice therefore shares a fingerprint at
-the same place, and only fingerprints that occur twice are looked at further.
-From each of them the match is extended up and down: every window that the
-fingerprint stands for is compared as a whole, and overlapping equal windows
-add up to the maximal repeated run.  Runs of fewer lines that hold ``min_words``
-or more words are compared as a whole too.  The first occurrence, by document id and
-line, stays; later ones are deleted.
+Winnowing finds them without comparing documents.  The fingerprint of a run is
+its line with the smallest hash, so copies of a run choose the same line,
+whatever surrounds them.  Runs of ``window`` lines have one, and so do runs of
+fewer lines that hold ``min_words`` or more words; a line that is the smallest
+of no such run is dropped at once.
+
+The positions of fingerprints that occur more than once are joined, and each
+match is extended up and down: the runs around the fingerprint are compared as
+a whole, and equal runs that overlap add up to the maximal repeated one.  The
+first occurrence, by document id and line, stays; later ones that don't
+overlap it are deleted, so the first copy of every line survives.
 
 Blank lines are skipped when lines are compared, as are spaces around a line.
-Everything is a DataFrame expression; hot lines meet in pre-aggregated counts
-and plain equi-joins only.
+Everything is a DataFrame expression.  What is known of each hash is stored
+before it meets the occurrences, so that adaptive execution can split the
+occurrences of a very common line over many tasks.
 """
 
 from __future__ import annotations
@@ -43,36 +46,40 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def fingerprints(docs: DataFrame, window: int, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, text_key, fingerprint, hash, lines): for each fingerprint of a
-    document the hash and the line numbers of every window it stands for.  A
-    shorter run of ``min_words`` or more words is its own fingerprint."""
+    """(doc_id, text_key, fingerprint, runs): the lines that are the smallest
+    of a run, the first one of equals, with the hash and the line numbers of
+    each run that they stand for."""
 
-    def runs(size: int) -> str:
+    def run(above: int, below: int) -> str:
         # Elements are read one by one, as slicing copies the whole array.
-        of = lambda name, between=", ": between.join(f"{name}[i + {k}]" for k in range(size))
-        whole = size == window
-        enough = "" if whole else f" AND {of('words', ' + ')} >= {min_words}"
-        fingerprint = f"array_min(array({of('hash')}))" if whole else f"xxhash64({of('hash')})"
-        return f"""transform(filter(sequence(0, size(hash)), i -> i + {size} <= size(hash){enough}), i -> struct(
-            {fingerprint} AS fingerprint, xxhash64({of('hash')}) AS hash, array({of('line')}) AS lines))"""
+        # Those outside of the text are null, which fails the conditions.
+        of = lambda name, between: between.join(f"get({name}, at + {k})" for k in range(-above, below + 1))
+        smallest = [f"get(hash, at - {k}) > least" for k in range(1, above + 1)]
+        smallest += [f"get(hash, at + {k}) >= least" for k in range(1, below + 1)]
+        if above + below + 1 < window:
+            smallest.append(f"{of('words', ' + ')} >= {min_words}")
+        return f"""if({" AND ".join(smallest) or "true"}, struct(
+            xxhash64({of("hash", ", ")}) AS hash, array({of("line", ", ")}) AS lines), NULL)"""
 
-    every = ", ".join(runs(size) for size in range(1, window + 1))
-    return _lines(docs).select("doc_id", "text_key", F.inline(F.expr(f"concat({every})")))
+    runs = ", ".join(run(above, size - 1 - above) for size in range(1, window + 1) for above in range(size))
+    return _lines(docs).select("doc_id", "text_key", F.inline(F.expr(f"""filter(transform(hash, (least, at) -> struct(
+        least AS fingerprint, array_compact(array({runs})) AS runs)), x -> size(x.runs) > 0)""")))
 
 
 def repeated_lines(docs: DataFrame, window: int = 3, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, text_key, repeated): the numbers, from 0, of the lines of
-    each text that lie in a later occurrence of a run of ``window`` or more
-    lines, or of ``min_words`` or more words."""
+    """(doc_id, text_key, repeated): the numbers, from 0 and in order, of the
+    lines of each text that lie in a later occurrence of a run of ``window``
+    or more lines, or of ``min_words`` or more words."""
     found = fingerprints(docs, window, min_words)
-    twice = found.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    matches = stored(found.join(twice, "fingerprint").drop("fingerprint"), "line-windows")
-    place = F.struct("doc_id", "text_key", F.col("lines")[0].alias("line"))
-    first = matches.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
-        .where("first <> last").select("hash", "first")
-    return (matches.join(first, "hash").where(place != F.col("first"))
-            .select("doc_id", "text_key", F.explode("lines").alias("line"))
-            .groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("repeated")))
+    twice = stored(found.groupBy("fingerprint").count().where("count > 1").select("fingerprint"), "fingerprints")
+    runs = stored(found.join(twice, "fingerprint").select("doc_id", "text_key", F.inline("runs")), "line-runs")
+    place = F.struct("doc_id", "text_key", "lines")
+    first = stored(runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                   .where("first <> last").select("hash", "first"), "first-runs")
+    elsewhere = ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")))
+    later = elsewhere | (F.col("lines")[0] > F.element_at("first.lines", -1))
+    return (runs.join(first, "hash").where(later).select("doc_id", "text_key", F.explode("lines").alias("line"))
+            .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("line")).alias("repeated")))
 
 
 def without_repeated_lines(docs: DataFrame, window: int = 3, removed: str = "n_removed",
@@ -84,17 +91,21 @@ def without_repeated_lines(docs: DataFrame, window: int = 3, removed: str = "n_r
     an empty and a null text stay as they are.  Rows with equal id and text are one document and get the same
     result; rows without an id come first in order.
     """
-    lines = stored(repeated_lines(docs, window, min_words), "repeated-lines")
+    # A mark for each line up to the last repeated one: a line of a long text is looked up at once.
+    marks = F.expr("""flatten(transform(repeated, (line, i) -> concat(
+        array_repeat(false, line - coalesce(get(repeated, i - 1), -1) - 1), array(true))))""")
+    lines = stored(repeated_lines(docs, window, min_words).select(
+        "doc_id", "text_key", F.size("repeated").alias("n"), marks.alias("marks")), "repeated-lines")
     found = fresh_name(docs, "cut")
     # The lines to cut grow with the corpus, so they are never broadcast.
-    cut = lines.select(F.struct("doc_id", "text_key", "repeated").alias(found)).hint("merge")
+    cut = lines.select(F.struct("doc_id", "text_key", "n", "marks").alias(found)).hint("merge")
     joined = docs.join(cut, docs.doc_id.eqNullSafe(cut[found].doc_id)
                        & (F.xxhash64(docs.text) == cut[found].text_key), "left")
-    repeated = F.col(found).repeated
-    text = F.when(repeated.isNull(), docs.text).otherwise(F.array_join(
-        F.filter(F.split(docs.text, "\n"), lambda x, i: ~F.array_contains(repeated, i)), "\n"))
+    marks = F.col(found).marks
+    text = F.when(marks.isNull(), docs.text).otherwise(F.array_join(
+        F.filter(F.split(docs.text, "\n"), lambda x, i: ~F.coalesce(F.get(marks, i), F.lit(False))), "\n"))
     kept = [text.alias("text") if c == "text" else docs[c] for c in docs.columns]
-    return joined.select(*kept, F.coalesce(F.size(repeated), F.lit(0)).alias(removed))
+    return joined.select(*kept, F.coalesce(F.col(found).n, F.lit(0)).alias(removed))
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = 3, min_words: int = MIN_WORDS) -> DataFrame:
