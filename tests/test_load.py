@@ -3,10 +3,16 @@ communities come from each name's first post, budget edges, reruns."""
 
 import json
 import os
+import uuid
 
+import pytest
+from comparison import assert_same_rows
 from pyspark.sql import functions as F
 
-from threadline.operators.load import ForumTablePaths, RejectBudgetExceeded, load_dumps
+from threadline import tables
+from threadline.operators.load import (ForumTablePaths, RejectBudgetExceeded, load_and_refresh_scores,
+                                       load_dumps)
+from threadline.plans import dumps
 from threadline.plans.integrity import load_and_link, newly_linked
 from threadline.schemas import COMMENT_SCHEMA, SUBMISSION_SCHEMA, SUBREDDIT_SCHEMA
 from threadline.sources import dumps as D
@@ -117,3 +123,54 @@ def test_first_copies_ignore_partitioning(spark, root):
         recs = D.clean_comment_records(D.parse_dump_lines(lines.repartition(n)))
         results.append(sorted(new_comments(recs, stored).collect()))
     assert results[0] == results[1] == results[2]
+
+
+def comment_table(spark, comments):
+    name = f"comments_{uuid.uuid4().hex[:8]}"
+    comments.write.saveAsTable(name)
+    return name
+
+
+def test_scores_follow_the_newest_copy(spark, scratch_dir):
+    """Made-up records: scores fall, are missing from the last copy, or never come."""
+    stored = [("fell", 9), ("kept", 4), ("none", None), ("unseen", 7)]
+    table = comment_table(spark, spark.createDataFrame(
+        [(i, "old", "", "", "s", "u", score, 0) for i, score in stored], COMMENT_SCHEMA))
+    rejects = _tables(spark, scratch_dir).rejects
+    copies = [("RC_2024-02", 1, "fell", 3), ("RC_2024-01", 9, "fell", 50), ("RC_2024-01", 1, "kept", 5),
+              ("RC_2024-02", 2, "kept", None), ("RC_2024-01", 2, "none", None), ("RC_2024-01", 3, "new", 1),
+              ("RC_2024-01", 10, "new", 2)]
+    rows = [(f"dumps/{file}", line, json.dumps({"id": i, "score": score, "body": "later"}))
+            for file, line, i, score in copies] + [("dumps/RC_2024-01", 11, "{")]
+    want = {"fell": 3, "kept": 5, "none": None, "unseen": 7, "new": 2}
+    lines = lambda part: spark.createDataFrame(part, "file string, line long, value string")
+    with pytest.raises(RejectBudgetExceeded):
+        load_and_refresh_scores(spark, lines(rows), table, rejects, max_rejects=0)
+    assert spark.table(table).count() == len(stored) and spark.read.parquet(rejects).count() == 0
+    by_file = [[r for r in rows if r[0].endswith(month)] for month in ("01", "02")]
+    for part in (*by_file, rows):
+        got = load_and_refresh_scores(spark, lines(part), table, rejects).collect()
+    assert len(got) == len(want) and {r.id: r.score for r in got} == want
+    assert {r.text for r in got if r.id != "new"} == {"old"}
+    assert spark.read.parquet(rejects).count() == 1
+
+
+def test_refreshed_scores_match_sql(spark, root, scratch_dir):
+    table = comment_table(spark, tables.comments(spark, root))
+    got = load_and_refresh_scores(spark, tables.dump_lines(spark, root), table, _tables(spark, scratch_dir).rejects)
+    assert_same_rows(got, dumps.REFRESH_COMMENT_SCORES_SQL, root)
+
+
+def test_missing_comment_ranges(spark, root):
+    assert_same_rows(dumps.missing_comment_ranges(spark, root), dumps.MISSING_COMMENT_RANGES_SQL, root)
+
+
+def test_ranges_between_few_ids(spark, scratch_dir):
+    """Made-up ids: leading zeros, repeats, the greatest number, and some that are no numbers."""
+    ids = ["000a", "a", "c", "10", "zzzzzzzzzzzz", "zzzzzzzzzzzw", "B", "b ", "b\n", "", None, "1234567890123"]
+    spark.createDataFrame([(i, "", "", "", "s", "u", 1, 0) for i in ids], COMMENT_SCHEMA) \
+        .write.parquet(tables.table_path(scratch_dir, tables.COMMENT))
+    spark.createDataFrame([("dumps/RC_2024-01", 1, json.dumps({"id": "d"}))], "file string, line long, value string") \
+        .write.parquet(tables.table_path(scratch_dir, tables.DUMP_LINES))
+    got = sorted(map(tuple, dumps.missing_comment_ranges(spark, scratch_dir).collect()))
+    assert got == [("11", "zzzzzzzzzzzv", 36 ** 12 - 5 - 36), ("b", "b", 1), ("e", "z", 22), ("zzzzzzzzzzzx", "zzzzzzzzzzzy", 2)]

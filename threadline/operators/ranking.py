@@ -68,6 +68,17 @@ def running_total(df: DataFrame, value: str, total_col: str, order: list[Column]
         .drop("_pid", "_mid", "_inside", "_offset")
 
 
+def with_next(df: DataFrame, value: str, next_col: str) -> DataFrame:
+    """Every row of ``df`` with the ``value`` of the row after it in ascending
+    order; null for the last one."""
+    rows = _in_order(df, [F.col(value).asc()])
+    inside = F.lead(value).over(Window.partitionBy("_pid").orderBy("_mid"))
+    after = rows.groupBy("_pid").agg(F.min(value).alias("_n")).select(
+        "_pid", F.lead("_n").over(Window.orderBy("_pid")).alias("_after"))
+    return rows.withColumn("_inside", inside).join(F.broadcast(after), "_pid") \
+        .withColumn(next_col, F.coalesce("_inside", "_after")).drop("_pid", "_mid", "_inside", "_after")
+
+
 def best_of_each(df: DataFrame, group: str, value: str, tie: str, k: int,
                  rank_col: str = "rank") -> DataFrame:
     """The ``k`` rows with the greatest positive ``value`` in each group.

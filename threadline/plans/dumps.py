@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from threadline import tables
 from threadline.functions.cleaning import utc_month
 from threadline.operators import load as L
+from threadline.operators.ranking import with_next
 from threadline.schemas import COMMENT_COLUMNS, COMMENT_FIELDS, SUBMISSION_COLUMNS, SUBMISSION_FIELDS
 from threadline.sources import dumps as D
 
@@ -188,6 +189,24 @@ def score_drift_report(spark: SparkSession, root: str) -> DataFrame:
                          F.col("copies").cast("bigint"), changed.alias("changed"))
 
 
+def missing_comment_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """The comments an archive lacks after a load, as ranges of ids to fetch.
+
+    The source numbers comments in sequence and writes the number in base 36.
+    A range is a maximal run of numbers between the smallest and the greatest
+    known one that neither the stored comments nor the dump lines have.  Ids
+    that are no such numbers are passed over.
+    """
+    ids = tables.comments(spark, root).select("id").unionAll(clean_comment_records(spark, root).select("id"))
+    numbers = ids.where(F.col("id").rlike(r"\A[0-9a-z]{1,12}\z")).select(
+        F.conv("id", 36, 10).cast("bigint").alias("number")).distinct()
+    base_36 = lambda number: F.lower(F.conv(number.cast("string"), 10, 36))
+    # The gaps are few, the numbers many: only neighbours are compared.
+    gaps = with_next(numbers, "number", "next").where("next > number + 1")
+    return gaps.select(base_36(F.col("number") + 1).alias("first_id"), base_36(F.col("next") - 1).alias("last_id"),
+                       (F.col("next") - F.col("number") - 1).alias("missing"))
+
+
 # ------------------------------------------------------------------ SQL
 # The same results stated as SQL over views named like the tables (DuckDB
 # dialect), built on the parsed-lines statement of ``threadline.sources``.
@@ -257,6 +276,44 @@ FROM firsts f
 WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM forum_comment c WHERE c.id = f.id)
 """
 
+REFRESH_COMMENT_SCORES_SQL = _PARSED + f"""
+, cleaned AS (
+    SELECT file, line, {_COMMENT_SELECT} FROM parsed
+    WHERE reason IS NULL AND kind = 'comment'),
+firsts AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY file, line) AS rn FROM cleaned),
+newest AS (
+    SELECT id, score, row_number() OVER (PARTITION BY id ORDER BY file DESC, line DESC) AS rn
+    FROM cleaned WHERE score IS NOT NULL),
+loaded AS (
+    SELECT * FROM forum_comment
+    UNION ALL
+    SELECT id, text, submission_id, parent_id, subreddit, author, score, created_utc
+    FROM firsts f
+    WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM forum_comment c WHERE c.id = f.id))
+SELECT l.id, l.text, l.submission_id, l.parent_id, l.subreddit, l.author,
+       coalesce(n.score, l.score) AS score, l.created_utc
+FROM loaded l LEFT JOIN newest n ON n.id = l.id AND n.rn = 1
+"""
+
+_DIGITS = "'0123456789abcdefghijklmnopqrstuvwxyz'"
+
+_BASE_36 = f"""ltrim(array_to_string(list_transform(range(11, -1, -1),
+    lambda i: substr({_DIGITS}, (({{}} // power(36, i)::BIGINT) % 36)::INT + 1, 1)), ''), '0')"""
+
+MISSING_COMMENT_RANGES_SQL = _PARSED + f"""
+, numbers AS (
+    SELECT DISTINCT list_sum(list_transform(range(1, length(id) + 1),
+        lambda i: (strpos({_DIGITS}, id[i]) - 1) * power(36, length(id) - i)::BIGINT))::BIGINT AS n
+    FROM (SELECT id FROM forum_comment
+          UNION ALL SELECT id FROM parsed WHERE reason IS NULL AND kind = 'comment')
+    WHERE regexp_full_match(id, '[0-9a-z]{{1,12}}')),
+neighbours AS (SELECT n, lead(n) OVER (ORDER BY n) AS next FROM numbers)
+SELECT {_BASE_36.format("(n + 1)")} AS first_id, {_BASE_36.format("(next - 1)")} AS last_id,
+       next - n - 1 AS missing
+FROM neighbours WHERE next > n + 1
+"""
+
 INGEST_SUBMISSION_DUMPS_SQL = _PARSED + f"""
 , cleaned AS (
     SELECT file, line, {_SUBMISSION_SELECT} FROM parsed
