@@ -164,3 +164,14 @@ def test_several_candidates_in_one_word(spark):
         (1, 1, key, 1.0), (2, 0, "com/v1/accounts/list", 0.0), (2, 0, token, 1.0),
         (3, 0, token, 1.0), (3, 0, key, 1.0), (3, 0, token, 1.0)])
     assert [r.credential_word for r in found if r.candidate == key] == [1.0, 1.0]
+
+
+def test_short_values_of_named_credentials(spark):
+    """Made-up credentials without digits or with few characters."""
+    texts = [(1, "password=hunter"), (2, 'set the DB_PASSWORD = "Tr0ub4dor&3", then'), (3, "api_key: abcdefghijklmnopqrstu"),
+             (4, "hunter2 is short"), (5, "pwd: abc"), (6, "internationalisation"), (7, None), (8, "password: "),
+             (9, "token=0123456789abcdef01234")]
+    found = secret_scan.findings(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id").collect()
+    assert sorted((r.doc_id, r.word, r.candidate) for r in found) == [
+        (1, 0, "hunter"), (2, 4, "Tr0ub4dor&3"), (3, 1, "abcdefghijklmnopqrstu"), (9, 0, "0123456789abcdef01234")]
+    assert all(r.credential_word == r.assigned == 1 for r in found)

@@ -5,7 +5,9 @@ rendered text is parsed again and compared with the turns it came from.  Where
 they differ, because a text holds a control string, control strings in texts
 and roles are escaped: ``<s>``, ``</s>`` and ``<n>`` get a backslash after the
 ``<``, as do those that have some already, so one backslash less restores any
-of them.  A line break inside a role is written ``<n>``.
+of them.  A line break inside a role is written ``<n>``.  The escaped text is
+parsed and compared in turn; one that did not give its turns back would end the
+job with an error.
 
 Everything is a DataFrame expression.
 """
@@ -67,10 +69,12 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     row = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
     source = F.transform("turns", lambda t: F.struct(t.role.alias("role"), t.text.alias("text")))
-    plain = whole.withColumn("segments", _segments(F.col("turns"), safe=False))
     same = F.coalesce(parse(rendered(F.col("segments"))) == source, F.lit(False))
-    chosen = plain.withColumn("segments", F.when(same, F.col("segments"))
-                              .otherwise(_segments(F.col("turns"), safe=True)))
+    plain = whole.withColumn("segments", _segments(F.col("turns"), safe=False))
+    escaped = plain.withColumn("plain", same).withColumn(
+        "segments", F.when(F.col("plain"), F.col("segments")).otherwise(_segments(F.col("turns"), safe=True)))
+    lost = F.raise_error(F.concat(F.lit("cannot be read back: conversation "), F.col("conv_id").cast("string")))
+    chosen = escaped.withColumn("segments", F.when(F.col("plain") | same, F.col("segments")).otherwise(lost))
     return chosen.select("conv_id", rendered(F.col("segments")).alias("formatted"), "segments")
 
 

@@ -1,6 +1,7 @@
 """Credentials in texts, with false findings removed by a random forest.
 
-Any long word part of letters and digits is a candidate.  A forest trained on
+Any long word part of letters and digits is a candidate, and so is whatever is
+given as the value of a password or key, however short.  A forest trained on
 labelled findings tells credentials from checksums, numbers, file names and
 the like by the candidate's length, its character transitions, how much of it
 common words cover, whether it is part of a path, and the words beside it.
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from threadline.llm.stored import once
 
 MIN_LENGTH = 16
+#: Fewest characters of a value given for a password or key.
+MIN_NAMED = 6
 #: Words before a candidate that count as beside it.
 BESIDE = 3
 MAX_TRAINING = 20_000
@@ -37,6 +40,14 @@ FEATURES = ["length", "transitions", "digits", "capitals", "variety", "dictionar
             "credential_word", "reference_word"]
 
 _CANDIDATE = rf"[A-Za-z0-9+/_\-]{{{MIN_LENGTH},}}={{0,2}}"
+_NAME = rf"(?i)(?:{CREDENTIAL_WORDS})[\w\-]{{0,20}}[\"']?[\x20\x09-\x0D]{{0,4}}[=:]"
+#: The value of a named password or key at the end of a word.
+_NAMED = rf"{_NAME} ?[\"']?([^\s\"'=:/,;]{{{MIN_NAMED},}}?)[\"',;.)]*$"
+
+
+def _quoted(pattern: str) -> str:
+    """A pattern as a literal of Spark SQL."""
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def findings(texts: DataFrame, *keep: str) -> DataFrame:
@@ -46,26 +57,33 @@ def findings(texts: DataFrame, *keep: str) -> DataFrame:
     Null and empty texts have none; each occurrence counts, also several in
     one word, as in addresses and texts without spaces.  What stands before a
     later candidate of a word is the one before it and the text between them.
+    A word with a long candidate has no other named value.
     """
     words = F.split("text", r"[\x20\x09-\x0D]+")
     spots = F.expr(f"""transform(
-        filter(transform(words, (w, i) -> struct(i AS word, w AS written)),
-               s -> length(s.written) >= {MIN_LENGTH} AND s.written RLIKE '[0-9]'
+        filter(transform(words, (w, i) -> struct(i AS word, w AS written, if(names AND length(w) >= {MIN_NAMED},
+                   regexp_extract(concat_ws(' ', get(words, i - 2), get(words, i - 1), w), {_quoted(_NAMED)}, 1), '')
+                   AS named)),
+               s -> s.named <> '' OR length(s.written) >= {MIN_LENGTH} AND s.written RLIKE '[0-9]'
                     AND s.written RLIKE '{_CANDIDATE}'),
-        s -> struct(s.word, s.written,
+        s -> struct(s.word, s.written, s.named,
                     array_join(slice(words, greatest(s.word - {BESIDE - 1}, 1), least(s.word, {BESIDE})), ' ') AS beside))
         """)
-    found = (texts.where(F.col("text").rlike(_CANDIDATE)).select(*keep, once(words).alias("words"))
+    names = F.col("text").rlike(_NAME)
+    found = (texts.where(F.col("text").rlike(_CANDIDATE) | names)
+             .select(*keep, names.alias("names"), once(words).alias("words"))
              .select(*keep, F.inline(spots)))
     c, n = F.col("candidate"), F.length("candidate")
     parts = F.struct(F.regexp_extract_all("written", F.lit(f"({_CANDIDATE})"), F.lit(1)).alias("found"),
                      F.split("written", _CANDIDATE, -1).alias("between"))
-    found = found.select(*keep, "word", "beside", once(parts).alias("parts")).select(*keep, "word", F.inline(F.expr("""
-        transform(parts.found, (c, i) -> struct(
+    found = found.select(*keep, "word", "written", "named", "beside", once(parts).alias("parts")) \
+        .select(*keep, "word", "named", F.inline(F.expr("""
+        if(size(parts.found) = 0, array(struct(named AS candidate, written AS around,
+            concat_ws(' ', beside, substring_index(written, named, 1)) AS before)), transform(parts.found, (c, i) -> struct(
             c AS candidate, concat(parts.between[i], c, parts.between[i + 1]) AS around,
             if(i = 0, concat_ws(' ', beside, parts.between[0]),
-               concat(parts.found[greatest(i - 1, 0)], parts.between[i])) AS before))"""))) \
-        .where("candidate RLIKE '[0-9]'")
+               concat(parts.found[greatest(i - 1, 0)], parts.between[i])) AS before)))"""))) \
+        .where("candidate RLIKE '[0-9]' OR contains(candidate, named) AND named <> ''")
     before = F.lower("before")
     number = lambda condition: condition.cast("double")
     return found.select(
