@@ -284,7 +284,8 @@ firsts AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY file, line) AS rn FROM cleaned),
 newest AS (
     SELECT id, score, row_number() OVER (PARTITION BY id ORDER BY file DESC, line DESC) AS rn
-    FROM cleaned WHERE score IS NOT NULL),
+    FROM parsed WHERE reason IS NULL AND kind = 'comment'
+        AND TRY_CAST(json_extract_string(value, '$.score') AS BIGINT) IS NOT NULL),
 loaded AS (
     SELECT * FROM forum_comment
     UNION ALL

@@ -308,9 +308,9 @@ def quarantine_rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file", "line", "value", "reason")
 
 
-def staged_records(parsed: DataFrame) -> DataFrame:
+def staged_records(parsed: DataFrame, *more: Column) -> DataFrame:
     """One flat row per non-blank line with the reason and the cleaned columns
-    of its kind (the other kind's columns are NULL).
+    of its kind (the other kind's columns are NULL), and ``more`` columns.
 
     This is the shape a load job writes once as its staging table, so later
     steps never decode JSON again.
@@ -327,7 +327,13 @@ def staged_records(parsed: DataFrame) -> DataFrame:
               for c, n in zip(subreddit_columns(doc), ["name", "id", "subscribers", "type"])]
     return parsed.select("file", "line", "kind", "reason",
                          F.when(~ok, F.col("value")).alias("value"),
-                         *c_cols, *s_cols, *d_cols)
+                         *c_cols, *s_cols, *d_cols, *more)
+
+
+def given_score() -> Column:
+    """The score of an accepted line as ``given_score``: NULL where the record
+    has none, which cleaning turns into 0."""
+    return F.when(F.col("reason").isNull(), field_value(F.col("doc"), "score", "bigint")).alias("given_score")
 
 
 def staged_comments(staged: DataFrame) -> DataFrame:
