@@ -50,3 +50,8 @@ def test_top_comments_is_per_partition_top_k(spark, root):
 def test_no_python_in_plan(spark, root, query):
     text = plan(query(spark, root))
     assert not [n for n in PYTHON_NODES if n in text]
+
+
+def test_score_drift_sends_no_table_of_ids_to_every_task(spark, root):
+    text = plan(dumps.score_drift_report(spark, root))
+    assert "SortMergeJoin" in text and "Broadcast" not in text

@@ -182,7 +182,9 @@ def score_drift_report(spark: SparkSession, root: str) -> DataFrame:
     last = recs.groupBy("id").agg(F.max(F.struct("file", "line", "score")).alias("last"),
                                   F.count("*").alias("copies"))
     stored = tables.comments(spark, root).select("id", F.col("score").alias("stored_score"))
-    joined = stored.join(last, "id")
+    # Decoded lines are wide, so Spark takes the few columns kept of them for a
+    # small table and would send all their ids to every task.
+    joined = stored.join(last.hint("merge"), "id")
     dump_score = F.col("last.score")
     changed = F.col("stored_score").isNull() | (dump_score != F.col("stored_score"))
     return joined.select("id", "stored_score", dump_score.alias("dump_score"),
