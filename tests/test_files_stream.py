@@ -1,6 +1,8 @@
 """Raw dump files: zstd windows, TSV round trip, and a restarted stream that
 ends like one batch load."""
 
+import contextlib
+import io
 import json
 import os
 from unittest.mock import MagicMock
@@ -8,6 +10,7 @@ from unittest.mock import MagicMock
 import pytest
 import zstandard
 
+from threadline.operators import load as L
 from threadline.operators.export import comment_tsv_lines, write_tsv
 from threadline.operators.load import ForumTablePaths, load_dumps
 from threadline.schemas import COMMENT_SCHEMA, SUBMISSION_SCHEMA, SUBREDDIT_SCHEMA
@@ -128,6 +131,27 @@ def test_restarted_stream_equals_one_batch_load(spark, scratch_dir):
     assert stream.rejects().count() == len(files)
 
 
+def test_stream_report_reads_only_blank_files_again(spark, scratch_dir, monkeypatch):
+    plans, load_report = [], L.load_report
+
+    def recorded(files, *others):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            files.explain()
+        plans.append(out.getvalue())
+        return load_report(files, *others)
+
+    monkeypatch.setattr(L, "load_report", recorded)
+    for k, lines in enumerate([_records("b", 5), ["", "  "]]):
+        _write(f"{scratch_dir}/in/RC_{k}", lines, mtime=1_700_000_000 + k)
+    stream = DumpStream(spark, f"{scratch_dir}/in", f"{scratch_dir}/state", StreamOutputs(
+        load_tables=_empty_tables(spark, f"{scratch_dir}/tables")), max_files_per_trigger=1)
+    stream.run_available()
+    assert ["MapInArrow" in text for text in plans] == [False, True]
+    assert sorted((r.file, r.lines, r.inserted) for r in stream.report().collect()) == \
+        [("RC_0", 5, 5), ("RC_1", 0, 0)]
+
+
 def test_stream_count_snapshots_equal_batch_counts(spark, scratch_dir):
     from threadline.operators.load import first_copies
     src = f"{scratch_dir}/incoming"
