@@ -152,6 +152,18 @@ def test_stream_report_reads_only_blank_files_again(spark, scratch_dir, monkeypa
         [("RC_0", 5, 5), ("RC_1", 0, 0)]
 
 
+@pytest.mark.parametrize("first_seen, cleaned", [(False, [])])
+def test_stream_stages_only_what_its_outputs_read(spark, scratch_dir, first_seen, cleaned):
+    _write(f"{scratch_dir}/in/RC_1", [*_records("d", 9), '{"id": "bad"'])
+    stream = DumpStream(spark, f"{scratch_dir}/in", f"{scratch_dir}/state",
+                        StreamOutputs(first_seen_comments=first_seen))
+    stream.run_available()
+    staged = spark.read.parquet(f"{scratch_dir}/state/staged/epoch=0/*")
+    assert staged.columns == ["file", "line", "kind", "reason", "value", *cleaned]
+    assert staged.count() == 10
+    assert [(r.line, r.reason) for r in stream.rejects().collect()] == [(10, "malformed")]
+
+
 def test_stream_count_snapshots_equal_batch_counts(spark, scratch_dir):
     from threadline.operators.load import first_copies
     src = f"{scratch_dir}/incoming"

@@ -1,5 +1,7 @@
 """Hand-written dump lines and scalar cleaning vectors."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +82,24 @@ def test_scalar_vectors(spark):
         assert one(strip_type_prefix(F.lit(raw))) == want
     assert one(tsv_safe(F.lit("a\r\nb"))) == "a  b"
     assert one(tsv_safe(F.lit('a\t"q"\\z\u0000!'))) == "a q z!"
+
+
+def test_objects_of_any_shape_and_length(spark):
+    # Made-up lines: long, nested, with brackets and quotes in texts, and damaged ones.
+    good = [json.dumps({"id": "a", "body": '"{\\' * 100_000}),
+            json.dumps({"id": "a", **{f"k{i}": [i, "]"] for i in range(20_000)}}),
+            '{"id": "a", "x": {"y": [{"z": "}"}, []]}, "w": {}}  ', ' {"id":"a","body":"\\u0000b\\u0000"}']
+    bad = ['{"id": "a"} {"id": "b"}', '{"id": "a"}]', '{"id": "a"} "}"', '{"id": "a", "x": [1, 2}', '[{"id": "a"}]']
+    lines = spark.createDataFrame([("RC_1", n, v) for n, v in enumerate(good + bad)],
+                                  "file string, line long, value string")
+    parsed = D.parse_dump_lines(lines)
+    assert [r.reason for r in parsed.select("line", "reason").sort("line").collect()] == \
+        [None] * len(good) + ["malformed"] * len(bad)
+    assert D.clean_comment_records(parsed).where("line = 3").first().text == "b"
+
+
+def test_common_lines_are_checked_in_one_pass(spark):
+    # Made-up records; the full bracket scan is only for deeper nestings.
+    flat = json.dumps({"id": "a", "body": 'x "y" {', "awards": [], "gildings": {"g": 1}})
+    lines = spark.createDataFrame([(flat,), ('{"x": {"y": {}}}',)], "value string")
+    assert [r[0] for r in lines.select(F.col("value").rlike(D.PLAIN_OBJECT)).collect()] == [True, False]
