@@ -152,7 +152,7 @@ def test_stream_report_reads_only_blank_files_again(spark, scratch_dir, monkeypa
         [("RC_0", 5, 5), ("RC_1", 0, 0)]
 
 
-@pytest.mark.parametrize("first_seen, cleaned", [(False, [])])
+@pytest.mark.parametrize("first_seen, cleaned", [(False, []), (True, ["c_id", "c_subreddit"])])
 def test_stream_stages_only_what_its_outputs_read(spark, scratch_dir, first_seen, cleaned):
     _write(f"{scratch_dir}/in/RC_1", [*_records("d", 9), '{"id": "bad"'])
     stream = DumpStream(spark, f"{scratch_dir}/in", f"{scratch_dir}/state",
